@@ -70,15 +70,15 @@ def buffer_targets(buffers: DataFrame, products: DataFrame, start: dt.date, end:
     )
 
 
-def location_stock(snapshots: DataFrame, start: dt.date, end: dt.date,
+def location_stock(snapshots: DataFrame, start: dt.date | None, end: dt.date | None,
                    cfg: MartConfig = DEFAULT_CONFIG, scoped: bool = True) -> DataFrame:
     """Evening and morning available stock per location and day, in one pass.
 
     ``evening_rows`` / ``morning_rows`` count the snapshots of each half, so a
     half with only NULL quantities still exists. With ``scoped`` only the
-    mart's storages and goods groups are kept.
+    mart's storages and goods groups are kept; without a window every day is.
     """
-    df = filters.date_range(snapshots, "snapshot_ts", start, end)
+    df = snapshots if start is None else filters.date_range(snapshots, "snapshot_ts", start, end)
     if scoped:
         df = filters.stock_scope_filter(df, cfg.storages, cfg.goods_groups)
     evening = C.is_evening(F.col("snapshot_ts"), cfg)
@@ -129,11 +129,9 @@ def daily_stock(snapshots: DataFrame, products: DataFrame, start: dt.date, end:
     loc = location_stock(snapshots, start, end, cfg).join(group_item_counts(products), "group_code")
     per_item = joins.scope_join(loc, products)
     copies = per_item.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), _pairing_factor().cast("int"))))
-    return copies.select(*LOCATION[:2], "item_code", *LOCATION[2:],
+    return copies.select("ddate", "group_code", "item_code", "dept_id", "storage_id", "goods_group",
                          _daily_amount(cfg).alias("amount"),
-                         (F.col("evening_rows") > 0).alias("from_evening")) \
-        .select("ddate", "group_code", "item_code", "dept_id", "storage_id", "goods_group",
-                "amount", "from_evening")
+                         (F.col("evening_rows") > 0).alias("from_evening"))
 
 
 def regional_group_stock(snapshots: DataFrame, products: DataFrame, start: dt.date, end: dt.date,
