@@ -135,13 +135,15 @@ def daily_stock(snapshots: DataFrame, products: DataFrame, start: dt.date, end:
 
 
 def regional_group_stock(snapshots: DataFrame, products: DataFrame, start: dt.date, end: dt.date,
-                         cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+                         cfg: MartConfig = DEFAULT_CONFIG, location: DataFrame | None = None) -> DataFrame:
     """The regional stock measure per (ddate, region, group_code), with the group's item count.
 
     Equal for every item of the group, since the source's item pairing
-    repeats each location's amount per item alike.
+    repeats each location's amount per item alike. ``location`` may supply
+    precomputed ``location_stock`` rows instead of reading snapshots.
     """
-    loc = location_stock(snapshots, start, end, cfg).join(group_item_counts(products), "group_code")
+    loc = location_stock(snapshots, start, end, cfg) if location is None else location
+    loc = loc.join(group_item_counts(products), "group_code")
     measure = F.when(F.col("goods_group").isin(*cfg.measure_groups),
                      _daily_amount(cfg) * _pairing_factor())
     return (loc.withColumn("region", C.stock_region(F.col("dept_id"), F.col("storage_id"), cfg))
@@ -226,15 +228,17 @@ def assemble_mart(svb: DataFrame, dim: DataFrame, prices: DataFrame, entries: Da
 
 
 def shortage_mart(tables: SourceTables, start: dt.date, end: dt.date,
-                  cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+                  cfg: MartConfig = DEFAULT_CONFIG, location: DataFrame | None = None) -> DataFrame:
     """The 15-column shortage mart for the days ``[start, end)``.
 
     A day's rows depend only on that day's inputs and on earlier prices, so
     a span computed at once equals the days computed one window at a time.
+    ``location`` may supply the window's ``location_stock`` rows (as a
+    stream keeps them) instead of reading the snapshots.
     """
     products = own_brand_products(tables.product_dictionary, cfg)
     targets = buffer_targets(tables.buffers, products, start, end, cfg)
-    regional = regional_group_stock(tables.stock_snapshots, products, start, end, cfg)
+    regional = regional_group_stock(tables.stock_snapshots, products, start, end, cfg, location)
     svb = stock_vs_buffer(targets, regional, cfg)
     entries = purchase_list_entries(tables.purchase_lists, start, end)
     return assemble_mart(svb, tables.product_dim, tables.purchase_prices, entries, end)

@@ -11,6 +11,9 @@ import datetime as dt
 
 from defecta.plans import mart_sql
 
+# The mart over the span, as a backfill leaves it.
+MART_SQL = "{mart}"
+
 SHORTAGE_RATE_BY_CONCERN_SQL = """
 SELECT ddate, concern_id, management, COUNT(*) AS mart_rows,
        COUNT(*) FILTER (WHERE is_shortage = 1) AS shortage_rows,

@@ -7,6 +7,7 @@ storage, so a lost executor or a restarted driver finds the same files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -43,18 +47,21 @@ def build_session(master: str | None = None, app_name: str = "defecta",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session has none: the jobs never fall back to a
-    machine-local folder.
+    On a cluster the setting is required. Only a local-mode session (one
+    machine, where a local folder is shared by every task) without the
+    setting gets a fresh folder of its own.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        value = sc.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder) before running the jobs")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "(for example an HDFS or object-store folder) before running the jobs")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="defecta-"))
+        value = sc.getCheckpointDir()
     return value.rstrip("/")
 
 
