@@ -10,22 +10,17 @@ from pyspark.sql import functions as F
 from defecta.config import DEFAULT_CONFIG, MartConfig
 
 
-def repeated_rows(df: DataFrame) -> DataFrame:
-    """Rows beyond the first copy of identical rows (NULLs equal), as one count."""
-    return (df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
-            .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("failing")))
-
-
-def _counts(df: DataFrame, table: str, checks: dict) -> DataFrame:
-    """One aggregation pass over ``df`` giving one (table, check, failing) row per check."""
-    agg = df.agg(*[F.count(F.when(cond, 1)).alias(name) for name, cond in checks.items()])
-    stack = F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(name).cast("bigint").alias("failing"))
-                      for name in checks])
-    return agg.select(F.lit(table).alias("table_name"), F.inline(stack))
-
-
-def _named(df: DataFrame, table: str, check: str) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), "failing")
+def _checks_of(df: DataFrame, table: str, checks: dict) -> DataFrame:
+    """One pass over ``df``: rows are grouped by all columns (NULLs equal), then each
+    check counts the rows of the groups it fails, and repeated_row the copies beyond the first.
+    """
+    grouped = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
+    aggs = [F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).alias(name) for name, cond in checks.items()]
+    aggs.append(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("repeated_row"))
+    names = [*checks, "repeated_row"]
+    stack = F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).cast("bigint").alias("failing"))
+                      for n in names])
+    return grouped.agg(*aggs).select(F.lit(table).alias("table_name"), F.inline(stack))
 
 
 def input_quality_report(tables, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -36,40 +31,39 @@ def input_quality_report(tables, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
     variant = (F.col("brand_class") != F.lit(own)) & \
         (F.lower(F.trim(F.col("brand_class"))) == F.lower(F.trim(F.lit(own))))
     known_kinds = [cfg.kind_db, cfg.kind_apt, cfg.kind_symphony]
+    dim_groups = dim.groupBy("group_code").agg(F.count("*").alias("_n")).agg(
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("failing"))
+    price_days = p.groupBy("item_code", "ddate").agg(
+        F.count("*").alias("_n"), F.count_distinct(F.struct("price_net", "price_gross")).alias("_pairs"))
+    conflicting = price_days.agg(F.coalesce(F.sum(F.when(F.col("_pairs") >= 2, F.col("_n"))), F.lit(0))
+                                 .cast("bigint").alias("failing"))
     parts = [
-        _counts(d, "product_dictionary", {
+        _checks_of(d, "product_dictionary", {
             "null_item": F.col("item_code").isNull(),
             "placeholder_item": F.col("item_code") == F.lit(cfg.placeholder_item),
             "own_brand_variant": variant,
         }),
-        _named(repeated_rows(d), "product_dictionary", "repeated_row"),
-        _named(dim.groupBy("group_code").agg(F.count("*").alias("_n"))
-               .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("failing")),
-               "product_dim", "repeated_group"),
-        _counts(b, "buffers", {
+        _named(dim_groups, "product_dim", "repeated_group"),
+        _checks_of(b, "buffers", {
             "null_buffer": F.col("buffer_central").isNull() | F.col("buffer_south").isNull(),
             "negative_buffer": (F.col("buffer_central") < 0) | (F.col("buffer_south") < 0),
             "unknown_kind": F.col("buffer_kind").isNull() | ~F.col("buffer_kind").isin(*known_kinds),
         }),
-        _named(repeated_rows(b), "buffers", "repeated_row"),
-        _counts(s, "stock_snapshots", {
+        _checks_of(s, "stock_snapshots", {
             "null_quantity": F.col("amount").isNull() | F.col("reserve").isNull(),
             "reserve_above_amount": F.col("reserve") > F.col("amount"),
         }),
-        _named(repeated_rows(s), "stock_snapshots", "repeated_row"),
-        _named(repeated_rows(p), "purchase_prices", "repeated_row"),
-        _named(p.groupBy("item_code", "ddate")
-               .agg(F.count("*").alias("_n"),
-                    F.count_distinct(F.struct("price_net", "price_gross")).alias("_pairs"))
-               .agg(F.coalesce(F.sum(F.when(F.col("_pairs") >= 2, F.col("_n"))), F.lit(0))
-                    .cast("bigint").alias("failing")),
-               "purchase_prices", "conflicting_price"),
-        _counts(pl, "purchase_lists", {"null_flag": F.col("listed_shortage").isNull()}),
-        _named(repeated_rows(pl), "purchase_lists", "repeated_row"),
+        _checks_of(p, "purchase_prices", {}),
+        _named(conflicting, "purchase_prices", "conflicting_price"),
+        _checks_of(pl, "purchase_lists", {"null_flag": F.col("listed_shortage").isNull()}),
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
+def _named(df: DataFrame, table: str, check: str) -> DataFrame:
+    return df.select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), "failing")
+
+
 def purchase_list_conflicts(lists: DataFrame) -> DataFrame:
     """Group-days whose list entries include both a 1 and a 0 (unset reads as 0)."""
     flag = F.coalesce(F.col("listed_shortage"), F.lit(0))

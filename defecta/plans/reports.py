@@ -26,18 +26,26 @@ def shortage_rate_by_concern(m: DataFrame) -> DataFrame:
 
 
 def concern_rollup(m: DataFrame) -> DataFrame:
-    """Distinct and short products per day at three levels: concern, parent company, day."""
-    pair = F.struct("group_code", "item_code")
-    grouped = m.groupingSets(
-        [["ddate", "main_concern_name", "concern_name"], ["ddate", "main_concern_name"], ["ddate"]],
-        "ddate", "main_concern_name", "concern_name",
-    ).agg(F.count_distinct(pair).alias("products"),
-          F.count_distinct(F.when(F.col("is_shortage") == 1, pair)).alias("short_products"),
-          F.grouping_id().alias("_gid"))
-    level = (F.when(F.col("_gid") == 0, F.lit("concern"))
-             .when(F.col("_gid") == 1, F.lit("main")).otherwise(F.lit("total")))
-    return grouped.select("ddate", level.alias("level"), "main_concern_name", "concern_name",
-                          "products", "short_products")
+    """Distinct and short products per day at three levels: concern, parent company, day.
+
+    Rows are first reduced to one per (day, names, product) with a short
+    flag; each is then copied to its three levels, and a second reduction
+    per level keeps every product once, so no distinct aggregate is needed.
+    """
+    names = ["main_concern_name", "concern_name"]
+    base = m.groupBy("ddate", *names, "group_code", "item_code").agg(
+        F.max(F.when(F.col("is_shortage") == 1, 1).otherwise(0)).alias("short"))
+    no_name = F.lit(None).cast("string")
+    levels = base.select("ddate", "group_code", "item_code", "short", F.inline(F.array(
+        F.struct(F.lit("concern").alias("level"), F.col("main_concern_name").alias("main_concern_name"),
+                 F.col("concern_name").alias("concern_name")),
+        F.struct(F.lit("main").alias("level"), F.col("main_concern_name").alias("main_concern_name"),
+                 no_name.alias("concern_name")),
+        F.struct(F.lit("total").alias("level"), no_name.alias("main_concern_name"), no_name.alias("concern_name")),
+    )))
+    products = levels.groupBy("ddate", "level", *names, "group_code", "item_code").agg(F.max("short").alias("short"))
+    return (products.groupBy("ddate", "level", *names)
+            .agg(F.count("*").alias("products"), F.sum("short").cast("bigint").alias("short_products")))
 
 
 def short_days(m: DataFrame, keys: list[str]) -> DataFrame:
