@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from defecta.config import AS_WRITTEN_CONFIG, DEFAULT_CONFIG, MartConfig
 from defecta.jobs.defaults import AS_OF_DATE, AS_OF_TS, RUN_DATE, SPAN_END, SPAN_START
-from defecta.plans import mart, prices, quality, reports, stock
+from defecta.plans import forecast, mart, prices, quality, reports, stock
 from defecta.sources.tables import load_tables
 
 
@@ -209,3 +209,9 @@ def purchase_list_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def buffer_history_intervals(spark: SparkSession, folder: str, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
     return reports.buffer_history_intervals(load_tables(spark, folder).buffers, cfg)
+
+
+# Forecast.
+
+def shortage_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.shortage_forecast(span_mart(spark, folder))
