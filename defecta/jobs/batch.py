@@ -215,3 +215,10 @@ def buffer_history_intervals(spark: SparkSession, folder: str, cfg: MartConfig =
 
 def shortage_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.shortage_forecast(span_mart(spark, folder))
+
+
+def rule_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Both stock rules over the span, compared per day and management class."""
+    intended = span_mart(spark, folder)
+    literal = span_mart(spark, folder, cfg=AS_WRITTEN_CONFIG)
+    return reports.rule_reconciliation(intended, literal)

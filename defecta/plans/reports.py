@@ -197,3 +197,24 @@ def buffer_history_intervals(buffers: DataFrame, cfg: MartConfig = DEFAULT_CONFI
     runs = day_runs(regional, keys, "ddate", "valid_from", "valid_to")
     return runs.select("group_code", "region", F.col("buffer").cast(mart.QTY).alias("buffer"),
                        "buffer_kind", "valid_from", "valid_to")
+
+
+def rule_reconciliation(intended: DataFrame, as_written: DataFrame) -> DataFrame:
+    """Shortage rows per day and management class under both stock rules, and their difference.
+
+    Both marts have the same rows (the rules change only amounts and flags),
+    so each side is reduced to one row per key before the join.
+    """
+    def counted(m, name):
+        return m.groupBy("ddate", "management").agg(
+            F.count("*").alias(f"_{name}_rows"),
+            F.count(F.when(F.col("is_shortage") == 1, 1)).alias(f"{name}_shortage_rows"))
+
+    joined = counted(intended, "intended").join(counted(as_written, "as_written"), ["ddate", "management"], "full")
+    return joined.select(
+        "ddate", "management",
+        F.coalesce("_intended_rows", "_as_written_rows").alias("mart_rows"),
+        F.coalesce("intended_shortage_rows", F.lit(0)).cast("bigint").alias("intended_shortage_rows"),
+        F.coalesce("as_written_shortage_rows", F.lit(0)).cast("bigint").alias("as_written_shortage_rows"),
+        (F.coalesce("as_written_shortage_rows", F.lit(0)) - F.coalesce("intended_shortage_rows", F.lit(0)))
+        .cast("bigint").alias("difference"))

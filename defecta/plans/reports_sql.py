@@ -145,9 +145,22 @@ FROM r GROUP BY group_code, region, buffer, buffer_kind, grp
 """
 
 
+RULE_RECONCILIATION_SQL = """
+WITH a AS (SELECT ddate, management, COUNT(*) AS n, COUNT(*) FILTER (WHERE is_shortage = 1) AS s
+           FROM ({mart}) GROUP BY 1, 2),
+b AS (SELECT ddate, management, COUNT(*) AS n, COUNT(*) FILTER (WHERE is_shortage = 1) AS s
+      FROM ({mart_as_written}) GROUP BY 1, 2)
+SELECT COALESCE(a.ddate, b.ddate) AS ddate, COALESCE(a.management, b.management) AS management,
+       COALESCE(a.n, b.n) AS mart_rows, COALESCE(a.s, 0) AS intended_shortage_rows,
+       COALESCE(b.s, 0) AS as_written_shortage_rows, COALESCE(b.s, 0) - COALESCE(a.s, 0) AS difference
+FROM a FULL JOIN b ON a.ddate = b.ddate AND a.management = b.management
+"""
+
+
 def render(sql: str, start: dt.date, end: dt.date) -> str:
     """Fill the mart, stage templates and window into a report query."""
-    filled = (sql.replace("{mart}", mart_sql.SHORTAGE_MART_SQL)
+    filled = (sql.replace("{mart_as_written}", mart_sql.SHORTAGE_MART_AS_WRITTEN_SQL)
+              .replace("{mart}", mart_sql.SHORTAGE_MART_SQL)
               .replace("{svb}", mart_sql.STOCK_VS_BUFFER_SQL)
               .replace("{targets}", mart_sql.BUFFER_TARGETS_SQL)
               .replace("{regional}", mart_sql.REGIONAL_STOCK_SQL))

@@ -50,6 +50,7 @@ CASES = {
     "product_fanout": (batch.product_fanout, reports_sql.PRODUCT_FANOUT_SQL),
     "stock_value_at_cost": (batch.stock_value_at_cost, span(reports_sql.STOCK_VALUE_AT_COST_SQL)),
     "buffer_history_intervals": (batch.buffer_history_intervals, reports_sql.BUFFER_HISTORY_INTERVALS_SQL),
+    "rule_reconciliation": (batch.rule_reconciliation, span(reports_sql.RULE_RECONCILIATION_SQL)),
     "price_in_force": (batch.price_in_force, span(prices_sql.PRICE_IN_FORCE_SQL)),
     "price_intervals": (batch.price_intervals, prices_sql.PRICE_INTERVALS_SQL),
     "price_changes": (batch.price_changes, prices_sql.PRICE_CHANGES_SQL),
