@@ -19,7 +19,6 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,10 +42,9 @@ def daily_features(m: DataFrame) -> DataFrame:
         F.col("listed").cast("double").alias("listed_today"),
         F.lead("ddate").over(w).alias("_next_day"),
         F.lead("short").over(w).alias("_next_short"))
-    w2 = Window.partitionBy(*KEY).orderBy("ddate")
     label = F.when(F.col("_next_day") == F.date_add("ddate", 1), F.col("_next_short").cast("double"))
     return (feats.withColumn("coverage_change",
-                             F.coalesce(F.col("coverage") - F.lag("coverage").over(w2), F.lit(0.0)))
+                             F.coalesce(F.col("coverage") - F.lag("coverage").over(w), F.lit(0.0)))
             .withColumn("label", label)
             .drop("_next_day", "_next_short"))
 
@@ -66,9 +64,29 @@ def _pipeline() -> Pipeline:
     ])
 
 
-def fit(features: DataFrame, train_end: dt.date):
+@dataclass(frozen=True)
+class ShortageModel:
+    """Fitted weights; scoring is a column expression, so it runs in generated code."""
+
+    intercept: float
+    weights: tuple[float, ...]
+    threshold: float = 0.5
+
+    def probability(self):
+        z = F.lit(self.intercept)
+        for name, w in zip(FEATURES, self.weights):
+            z = z + F.lit(w) * F.col(name)
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+
+    def score(self, df: DataFrame) -> DataFrame:
+        return (df.withColumn("probability", self.probability())
+                .withColumn("prediction", (F.col("probability") >= F.lit(self.threshold)).cast("double")))
+
+
+def fit(features: DataFrame, train_end: dt.date) -> ShortageModel:
     train = features.where(F.col("label").isNotNull() & (F.col("ddate") < F.lit(train_end)))
-    return _pipeline().fit(train)
+    lr = _pipeline().fit(train).stages[-1]
+    return ShortageModel(float(lr.intercept), tuple(float(w) for w in lr.coefficients.toArray()))
 
 
 def evaluate(features: DataFrame, holdout_days: int = 7) -> ForecastQuality:
@@ -77,7 +95,7 @@ def evaluate(features: DataFrame, holdout_days: int = 7) -> ForecastQuality:
     last = features.where(F.col("label").isNotNull()).agg(F.max("ddate")).first()[0]
     cut = last - dt.timedelta(days=holdout_days - 1)
     model = fit(features, cut)
-    test = model.transform(features.where(F.col("label").isNotNull() & (F.col("ddate") >= F.lit(cut))))
+    test = model.score(features.where(F.col("label").isNotNull() & (F.col("ddate") >= F.lit(cut))))
     stats = test.agg(
         F.count("*").alias("n"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc"),
@@ -100,9 +118,9 @@ def shortage_forecast(m: DataFrame, holdout_days: int = 7) -> DataFrame:
                 "short_today int, probability double, predicted_short int")
     labelled_last = last - dt.timedelta(days=1)
     model = fit(features, labelled_last - dt.timedelta(days=holdout_days - 1))
-    scored = model.transform(features.where(F.col("ddate") == F.lit(last)))
+    scored = model.score(features.where(F.col("ddate") == F.lit(last)))
     return scored.select(
         F.date_add("ddate", 1).alias("forecast_date"), *KEY,
         F.col("short_today").cast("int").alias("short_today"),
-        vector_to_array("probability")[1].alias("probability"),
+        F.col("probability"),
         F.col("prediction").cast("int").alias("predicted_short"))

@@ -58,12 +58,16 @@ def buffer_targets(buffers: DataFrame, products: DataFrame, start: dt.date, end:
     window = filters.date_range(buffers, "ddate", start, end)
     regional = filters.unpivot_regions(window, ["ddate", "group_code", "buffer_kind"], cfg.region_columns)
     positive = filters.positive_buffer_filter(regional)
-    scoped = joins.scope_join(positive, products)
-    return scoped.select(
+    return classify_buffer(joins.scope_join(positive, products), cfg)
+
+
+def classify_buffer(df: DataFrame, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Label regional buffer rows: management class, replenishment flag and db_label."""
+    return df.select(
         "ddate", "region",
         C.management(F.col("region"), F.col("buffer_kind"), cfg).alias("management"),
         "group_code", "item_code",
-        F.lit(1).cast("int").alias("replenishment"),
+        F.when(F.col("buffer") > 0, 1).otherwise(0).cast("int").alias("replenishment"),
         F.col("buffer").cast(QTY).alias("buffer"),
         C.db_label(F.col("buffer_kind"), cfg).alias("db_label"),
         "buffer_kind",

@@ -103,3 +103,15 @@ def test_day_runs_match_brute_force(spark, rows):
         if start is not None:
             want.append((k or "", BASE + dt.timedelta(days=start), BASE + dt.timedelta(days=prev)))
     assert got == sorted(want)
+
+
+def test_order_history_keeps_rows_and_sorts_each_key(spark):
+    from defecta.operators.ordering import order_history
+
+    rows = [(f"k{i % 3}", BASE + dt.timedelta(days=(7 * i) % 11), 0, i) for i in range(30)]
+    out = order_history(spark.createDataFrame(rows, RIGHT), ["k"], "day")
+    parts = out.rdd.glom().collect()
+    assert sum(len(p) for p in parts) == 30
+    for part in parts:
+        keyed = [(r.k, r.day) for r in part]
+        assert keyed == sorted(keyed)
