@@ -88,30 +88,35 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], on: str,
     ``values`` (and the matched ``on`` as ``right_on_alias``) are NULL
     without a match.
 
-    The lookup runs over the distinct left keys only, so a key repeated on
-    millions of left rows costs one lookup row: right rows and distinct
-    left keys are unioned, sorted per ``by`` key and the latest right
-    payload is carried forward as one struct (a NULL inside a newer payload
-    never lets an older value through). The result then returns to the
-    left side by an equi-join, which AQE can split when a key is skewed.
+    Both sides are reduced before the sort, so neither a hot key's left
+    rows nor its repeated right rows reach one window task: the right side
+    keeps one row per (``by``, ``on``), its greatest ``tiebreak``, by an
+    aggregation that combines map-side; the left side contributes its
+    distinct (``by``, ``on``) keys. These are unioned, sorted per ``by`` key
+    and the latest right payload is carried forward as one struct (a NULL
+    inside a newer payload never lets an older value through). A window
+    task thus holds at most two rows per distinct ``on`` of a key. The
+    result returns to the left side by an equi-join, which AQE can split
+    when a key is skewed.
     """
     by = list(by)
     payload_cols = list(values) + ([on] if right_on_alias else [])
     payload = F.struct(*[F.col(c).alias(c) for c in payload_cols])
     keyed = [F.col(c).alias(f"_by{i}") for i, c in enumerate(by)]
+    by_keys = [f"_by{i}" for i in range(len(by))]
+    # Struct order is field by field with NULL smallest, so the max is the
+    # row the tiebreak prefers.
+    best = F.max(F.struct(*[F.col(c).alias(f"_tb{i}") for i, c in enumerate(tiebreak)],
+                          payload.alias("_payload"))).alias("_best")
     r = (right.where(_all_not_null([*by, on]))
-         .select(*keyed, F.col(on).alias("_on"), F.lit(0).alias("_side"),
-                 *[F.col(c).alias(f"_tb{i}") for i, c in enumerate(tiebreak)],
-                 payload.alias("_payload")))
+         .groupBy(*keyed, F.col(on).alias("_on")).agg(best)
+         .select(*by_keys, "_on", F.lit(0).alias("_side"), F.col("_best._payload").alias("_payload")))
     lookups = (left.where(_all_not_null([*by, on]))
                .select(*keyed, F.col(on).alias("_on")).distinct()
                .select("*", F.lit(1).alias("_side"),
-                       *[F.lit(None).cast(right.schema[c].dataType).alias(f"_tb{i}")
-                         for i, c in enumerate(tiebreak)],
                        F.lit(None).cast(r.schema["_payload"].dataType).alias("_payload")))
-    by_keys = [f"_by{i}" for i in range(len(by))]
-    order = [F.col("_on"), F.col("_side")] + [F.col(f"_tb{i}").asc_nulls_first() for i in range(len(tiebreak))]
-    w = Window.partitionBy(*by_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = (Window.partitionBy(*by_keys).orderBy("_on", "_side")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     matched = (r.unionByName(lookups)
                .withColumn("_match", F.last("_payload", ignorenulls=True).over(w))
                .where(F.col("_side") == 1)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from defecta.config import DEFAULT_CONFIG, MartConfig
 from defecta.functions import columns as C
-from defecta.operators import filters, joins
+from defecta.operators import aggregates, filters, joins
 from defecta.sources.tables import SourceTables
 
 LOCATION = ["ddate", "group_code", "dept_id", "storage_id", "goods_group"]
@@ -44,7 +44,7 @@ def refresh_window(run_date: dt.date, cfg: MartConfig = DEFAULT_CONFIG) -> tuple
 def own_brand_products(dictionary: DataFrame, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
     """Distinct own-brand (group_code, item_code) pairs with a real item code."""
     scoped = filters.own_brand_filter(dictionary, cfg.own_brand_classes, cfg.placeholder_item)
-    return scoped.select("group_code", "item_code").distinct()
+    return aggregates.distinct_products(scoped)
 
 
 def group_item_counts(products: DataFrame) -> DataFrame:
@@ -175,14 +175,27 @@ def stock_vs_buffer(targets: DataFrame, regional_groups: DataFrame,
     """
     joined = joins.attach_stock(targets, regional_groups, ["ddate", "group_code", "region"])
     copies = F.coalesce(F.col("items"), F.lit(1)).cast("int")
-    stock = F.col("stock")
-    amount = C.selected_stock(F.col("db_label"), F.col("management"), stock, stock, stock, cfg)
-    return (joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
+    measures = joined.withColumns({"stock_apt": F.col("stock"), "stock_opt": F.col("stock"),
+                                   "stock_total": F.col("stock")})
+    return (select_stock_measure(measures, cfg)
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
             .select("ddate", "region", "management", "group_code", "item_code", "replenishment",
-                    "buffer", "db_label", amount.alias("amount"))
+                    "buffer", "db_label", "amount")
             .withColumn("is_shortage", C.shortage_flag(F.col("amount"), F.col("buffer"), cfg.shortage_divisor)))
 
 
+def select_stock_measure(df: DataFrame, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Add ``amount``: the one of ``stock_apt`` / ``stock_opt`` / ``stock_total`` a buffer is compared with.
+
+    The configured stock rule picks it from the row's db_label (intended
+    rule) or management class (the source's literal rule); no measure, or a
+    missing one, reads as 0.
+    """
+    return df.withColumn("amount", C.selected_stock(
+        F.col("db_label"), F.col("management"), F.col("stock_apt"), F.col("stock_opt"),
+        F.col("stock_total"), cfg))
+
+
 def purchase_list_entries(lists: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Purchase-list flags per group and day, one row per entry; unset reads as 0."""
     window = filters.date_range(lists, "created_ts", start, end)
