@@ -225,10 +225,23 @@ def attach_prices(df: DataFrame, prices: DataFrame, item: str = "item_code", day
                            right_on_alias=price_date)
 
 
+def day_prices(keys: DataFrame, prices: DataFrame, end: dt.date) -> DataFrame:
+    """The price in force for each distinct (item_code, ddate) of ``keys``."""
+    distinct_keys = keys.select("item_code", "ddate").distinct()
+    return attach_prices(distinct_keys, price_history(prices, end))
+
+
 def assemble_mart(svb: DataFrame, dim: DataFrame, prices: DataFrame, entries: DataFrame,
-                  end: dt.date) -> DataFrame:
-    """Manufacturer, price in force and list flag for each stock-vs-buffer row."""
-    priced = attach_prices(svb, price_history(prices, end))
+                  end: dt.date, price_keys: DataFrame | None = None) -> DataFrame:
+    """Manufacturer, price in force and list flag for each stock-vs-buffer row.
+
+    Prices are looked up once per (item, day) and joined back by equality.
+    ``price_keys`` may name those keys from a cheaper plan than ``svb``
+    (the buffer targets carry the same items and days without the stock
+    aggregation), so the snapshots are not read a second time for keys.
+    """
+    keys = day_prices(svb if price_keys is None else price_keys, prices, end)
+    priced = svb.join(keys, ["item_code", "ddate"], "left")
     with_dim = joins.attach_product(
         priced.withColumnRenamed("item_code", "stock_item"),
         dim.select("group_code", "item_code", "concern_id", "concern_name", "main_concern_name"))
@@ -258,7 +271,7 @@ def shortage_mart(tables: SourceTables, start: dt.date, end: dt.date,
     regional = regional_group_stock(tables.stock_snapshots, products, start, end, cfg, location)
     svb = stock_vs_buffer(targets, regional, cfg)
     entries = purchase_list_entries(tables.purchase_lists, start, end)
-    return assemble_mart(svb, tables.product_dim, tables.purchase_prices, entries, end)
+    return assemble_mart(svb, tables.product_dim, tables.purchase_prices, entries, end, price_keys=targets)
 
 
 def shortage_mart_for_run(tables: SourceTables, run_date: dt.date,
