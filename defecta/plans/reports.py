@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from defecta.config import DEFAULT_CONFIG, MartConfig
 from defecta.operators.filters import unpivot_regions
 from defecta.operators.intervals import day_runs
-from defecta.plans import mart
+from defecta.plans import mart, prices
 
 
 def shortage_rate_by_concern(m: DataFrame) -> DataFrame:
@@ -168,8 +168,11 @@ def regional_item_stock(tables, start: dt.date, end: dt.date, cfg: MartConfig =
 def stock_value_at_cost(tables, start: dt.date, end: dt.date, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
     """Own-brand regional stock valued at the purchase price in force, per day and region."""
     regional = regional_item_stock(tables, start, end, cfg)
-    priced = mart.attach_prices(regional, mart.price_history(tables.purchase_prices, end),
-                                price_date="price_date")
+    # Prices come from the item-by-day calendar of the window, which needs no
+    # snapshot keys, so the snapshots are aggregated once.
+    day_prices = prices.price_in_force(tables.product_dictionary, tables.purchase_prices, start, end, cfg)
+    priced = regional.join(day_prices.select("item_code", "ddate", "price_date", "price_net"),
+                           ["item_code", "ddate"], "left")
     has_price = F.col("price_date").isNotNull()
     return (priced.groupBy("ddate", "region")
             .agg(F.sum("stock_total").cast("decimal(38,4)").alias("stock_sum"),
