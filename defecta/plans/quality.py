@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from defecta.config import DEFAULT_CONFIG, MartConfig
@@ -33,10 +33,6 @@ def input_quality_report(tables, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
     known_kinds = [cfg.kind_db, cfg.kind_apt, cfg.kind_symphony]
     dim_groups = dim.groupBy("group_code").agg(F.count("*").alias("_n")).agg(
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("failing"))
-    price_days = p.groupBy("item_code", "ddate").agg(
-        F.count("*").alias("_n"), F.count_distinct(F.struct("price_net", "price_gross")).alias("_pairs"))
-    conflicting = price_days.agg(F.coalesce(F.sum(F.when(F.col("_pairs") >= 2, F.col("_n"))), F.lit(0))
-                                 .cast("bigint").alias("failing"))
     parts = [
         _checks_of(d, "product_dictionary", {
             "null_item": F.col("item_code").isNull(),
@@ -53,13 +49,39 @@ def input_quality_report(tables, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
             "null_quantity": F.col("amount").isNull() | F.col("reserve").isNull(),
             "reserve_above_amount": F.col("reserve") > F.col("amount"),
         }),
-        _checks_of(p, "purchase_prices", {}),
-        _named(conflicting, "purchase_prices", "conflicting_price"),
+        _price_checks(p),
         _checks_of(pl, "purchase_lists", {"null_flag": F.col("listed_shortage").isNull()}),
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
+def _varies(c: str) -> Column:
+    """True when a group holds two values of ``c`` that differ, NULL counting as a value."""
+    some_null = (F.count(c) > 0) & (F.count(c) < F.count("*"))
+    return (F.min(c) != F.max(c)) | some_null
+
+
+def _price_checks(p: DataFrame) -> DataFrame:
+    """repeated_row and conflicting_price of the price table in one scan.
+
+    Rows are grouped by all columns first; each (item, day) then fails
+    when some price field varies across its rows, since two (net, gross)
+    pairs differ exactly when one of their fields does. Only plain
+    aggregates, so every step combines map-side.
+    """
+    grouped = p.groupBy(*p.columns).agg(F.count("*").alias("_n"))
+    days = grouped.groupBy("item_code", "ddate").agg(
+        F.sum("_n").alias("_rows"), F.sum(F.col("_n") - 1).alias("_repeated"),
+        (_varies("price_net") | _varies("price_gross")).alias("_conflict"))
+    totals = days.agg(
+        F.coalesce(F.sum("_repeated"), F.lit(0)).cast("bigint").alias("repeated_row"),
+        F.coalesce(F.sum(F.when(F.col("_conflict"), F.col("_rows"))), F.lit(0)).cast("bigint")
+        .alias("conflicting_price"))
+    stack = F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("failing"))
+                      for n in ("repeated_row", "conflicting_price")])
+    return totals.select(F.lit("purchase_prices").alias("table_name"), F.inline(stack))
+
+
 def _named(df: DataFrame, table: str, check: str) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), "failing")
 
