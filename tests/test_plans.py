@@ -32,3 +32,28 @@ def test_transfer_pairs_use_an_equi_join(spark):
     svb = reports.span_stock_vs_buffer(tables, dt.date(2025, 3, 3), dt.date(2025, 4, 14))
     text = plan_text(reports.transfer_candidates(svb))
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def scans_of(text, table):
+    return sum(1 for line in text.splitlines() if "FileScan" in line and f"/{table}.parquet" in line)
+
+
+def test_mart_and_stock_value_aggregate_the_snapshots_once(spark):
+    tables = load_tables(spark, data_dir("sf0.01"))
+    start, end = dt.date(2025, 3, 3), dt.date(2025, 4, 14)
+    assert scans_of(plan_text(mart.shortage_mart(tables, start, end)), "stock_snapshots") == 1
+    assert scans_of(plan_text(reports.stock_value_at_cost(tables, start, end)), "stock_snapshots") == 1
+
+
+def test_shuffle_partition_count_does_not_change_the_mart(spark):
+    tables = load_tables(spark, data_dir("odd"))
+    start, end = dt.date(2025, 3, 3), dt.date(2025, 4, 14)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "7", "29"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(sorted(map(tuple, mart.shortage_mart(tables, start, end).collect()), key=repr))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] and results[0] == results[1] == results[2]
