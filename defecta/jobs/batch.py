@@ -86,6 +86,10 @@ def shortage_rate_by_concern(spark: SparkSession, folder: str) -> DataFrame:
     return reports.shortage_rate_by_concern(span_mart(spark, folder))
 
 
+def buffer_fill_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.buffer_fill_weekly(span_mart(spark, folder))
+
+
 def concern_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return reports.concern_rollup(span_mart(spark, folder))
 

@@ -25,6 +25,20 @@ def shortage_rate_by_concern(m: DataFrame) -> DataFrame:
             .withColumn("shortage_rate", F.col("shortage_rows").cast("double") / F.col("mart_rows").cast("double")))
 
 
+def buffer_fill_weekly(m: DataFrame) -> DataFrame:
+    """Share of buffers that stock covers in full (amount at least the buffer), per manufacturer and week.
+
+    Weeks start on Monday. A supplier review reads this next to the
+    shortage rate: a product can avoid a shortage (a third of the buffer)
+    while its buffer is still unfilled.
+    """
+    week = F.date_trunc("week", F.col("ddate")).cast("date")
+    return (m.groupBy(week.alias("week_start"), "concern_id")
+            .agg(F.count("*").alias("buffers"),
+                 F.count(F.when(F.col("amount") >= F.col("buffer"), 1)).alias("covered"))
+            .withColumn("fill_rate", F.col("covered").cast("double") / F.col("buffers").cast("double")))
+
+
 def concern_rollup(m: DataFrame) -> DataFrame:
     """Distinct and short products per day at three levels: concern, parent company, day.
 

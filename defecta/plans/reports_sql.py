@@ -22,6 +22,14 @@ FROM ({mart}) m
 GROUP BY 1, 2, 3
 """
 
+BUFFER_FILL_WEEKLY_SQL = """
+SELECT CAST(date_trunc('week', ddate) AS DATE) AS week_start, concern_id, COUNT(*) AS buffers,
+       COUNT(*) FILTER (WHERE amount >= buffer) AS covered,
+       CAST(COUNT(*) FILTER (WHERE amount >= buffer) AS DOUBLE) / COUNT(*) AS fill_rate
+FROM ({mart}) m
+GROUP BY 1, 2
+"""
+
 CONCERN_ROLLUP_SQL = """
 WITH m AS ({mart}),
 c AS (SELECT ddate, main_concern_name, concern_name, group_code, item_code, MAX(is_shortage) AS s

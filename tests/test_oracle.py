@@ -39,6 +39,7 @@ CASES = {
     "shortage_mart_as_written": (batch.shortage_mart_as_written, window(mart_sql.SHORTAGE_MART_AS_WRITTEN_SQL)),
     "shortage_rate_by_concern": (batch.shortage_rate_by_concern, span(reports_sql.SHORTAGE_RATE_BY_CONCERN_SQL)),
     "concern_rollup": (batch.concern_rollup, span(reports_sql.CONCERN_ROLLUP_SQL)),
+    "buffer_fill_weekly": (batch.buffer_fill_weekly, span(reports_sql.BUFFER_FILL_WEEKLY_SQL)),
     "shortage_streaks": (batch.shortage_streaks, span(reports_sql.SHORTAGE_STREAKS_SQL)),
     "newly_short_items": (batch.newly_short_items, span(reports_sql.NEWLY_SHORT_ITEMS_SQL)),
     "listed_vs_computed": (batch.listed_vs_computed, span(reports_sql.LISTED_VS_COMPUTED_SQL)),
