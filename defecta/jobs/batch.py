@@ -177,6 +177,10 @@ def morning_evening_delta(spark: SparkSession, folder: str) -> DataFrame:
     return stock.morning_evening_delta(load_tables(spark, folder).stock_snapshots)
 
 
+def days_of_cover(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.days_of_cover(load_tables(spark, folder), SPAN_START, SPAN_END)
+
+
 def multi_snapshot_halves(spark: SparkSession, folder: str) -> DataFrame:
     return stock.multi_snapshot_halves(load_tables(spark, folder).stock_snapshots)
 

@@ -95,7 +95,8 @@ def location_stock(snapshots: DataFrame, start: dt.date | None, end: dt.date | N
                  F.count(F.when(~evening, 1)).alias("morning_rows")))
 
 
-def _daily_amount(cfg: MartConfig):
+def daily_amount(cfg: MartConfig = DEFAULT_CONFIG):
+    """A location's stock of the day from its ``location_stock`` row: evening preferred, else morning."""
     has_evening = F.col("evening_rows") > 0
     preferred = F.coalesce(F.col("evening_available"), F.col("morning_available"))
     fallback = F.col("morning_available") if cfg.morning_fallback else F.lit(0).cast(QTY)
@@ -134,7 +135,7 @@ def daily_stock(snapshots: DataFrame, products: DataFrame, start: dt.date, end:
     per_item = joins.scope_join(loc, products)
     copies = per_item.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), _pairing_factor().cast("int"))))
     return copies.select("ddate", "group_code", "item_code", "dept_id", "storage_id", "goods_group",
-                         _daily_amount(cfg).alias("amount"),
+                         daily_amount(cfg).alias("amount"),
                          (F.col("evening_rows") > 0).alias("from_evening"))
 
 
@@ -149,7 +150,7 @@ def regional_group_stock(snapshots: DataFrame, products: DataFrame, start: dt.da
     loc = location_stock(snapshots, start, end, cfg) if location is None else location
     loc = loc.join(group_item_counts(products), "group_code")
     measure = F.when(F.col("goods_group").isin(*cfg.measure_groups),
-                     _daily_amount(cfg) * _pairing_factor())
+                     daily_amount(cfg) * _pairing_factor())
     return (loc.withColumn("region", C.stock_region(F.col("dept_id"), F.col("storage_id"), cfg))
             .groupBy("ddate", "region", "group_code")
             .agg(F.sum(measure).cast(QTY).alias("stock"), F.first("items").alias("items")))

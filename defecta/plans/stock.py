@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from defecta.config import DEFAULT_CONFIG, MartConfig
@@ -93,3 +93,36 @@ def approx_distinct_stocked_groups(snapshots: DataFrame, rsd: float = 0.01) -> D
     return (snapshots.where(F.col("amount") > 0)
             .groupBy(F.to_date("snapshot_ts").alias("ddate"), "dept_id")
             .agg(F.approx_count_distinct("group_code", rsd).cast("double").alias("groups")))
+
+
+def days_of_cover(tables, start: dt.date, end: dt.date, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Days until each own-brand group's regional stock runs out at its recent drawdown.
+
+    The tables carry no shipments, so outflow is estimated from the
+    snapshots: a day's drawdown is the fall in regional stock since the
+    previous calendar day (0 when stock rose; none when either day is
+    missing). ``drawdown_7d`` sums the drawdowns of the last seven observed
+    days and ``days_of_cover`` is stock / (drawdown_7d / drawdown_days):
+    0 for stock at or below zero, NULL with no drawdown. Stock is the
+    measure the mart compares with buffers, once per group (without the
+    per-item copies). Locations are reduced per day before the window, so
+    a window task holds one row per day of a (region, group).
+    """
+    groups = mart.own_brand_products(tables.product_dictionary, cfg).select("group_code").distinct()
+    loc = mart.location_stock(tables.stock_snapshots, start, end, cfg).join(groups, "group_code", "left_semi")
+    measure = F.when(F.col("goods_group").isin(*cfg.measure_groups), mart.daily_amount(cfg))
+    regional = (loc.withColumn("region", C.stock_region(F.col("dept_id"), F.col("storage_id"), cfg))
+                .groupBy("ddate", "region", "group_code")
+                .agg(F.sum(measure).cast(mart.QTY).alias("stock")))
+    w = Window.partitionBy("region", "group_code").orderBy("ddate")
+    prev_day, prev_stock = F.lag("ddate").over(w), F.lag("stock").over(w)
+    observed = (prev_day == F.date_sub(F.col("ddate"), 1)) & prev_stock.isNotNull() & F.col("stock").isNotNull()
+    drawn = regional.withColumn("_drawdown", F.when(observed, F.greatest(prev_stock - F.col("stock"), F.lit(0))))
+    last7 = w.rowsBetween(-6, Window.currentRow)
+    rated = drawn.select("ddate", "region", "group_code", "stock",
+                         F.sum("_drawdown").over(last7).cast("decimal(38,4)").alias("drawdown_7d"),
+                         F.count("_drawdown").over(last7).alias("drawdown_days"))
+    cover = (F.when(F.col("stock") <= 0, F.lit(0.0))
+             .when(F.col("drawdown_7d") > 0,
+                   F.col("stock").cast("double") * F.col("drawdown_days") / F.col("drawdown_7d").cast("double")))
+    return rated.withColumn("days_of_cover", cover)

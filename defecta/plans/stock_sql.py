@@ -123,3 +123,48 @@ UNION ALL SELECT 'purchase_lists', 'repeated_row',
 def render(sql: str, as_of: dt.date, as_of_ts: dt.datetime) -> str:
     return (sql.replace("{as_of_ts}", as_of_ts.strftime("%Y-%m-%d %H:%M:%S"))
             .replace("{as_of}", as_of.isoformat()))
+
+
+# Days of cover over a window; {start} and {end} as in the mart templates.
+DAYS_OF_COVER_SQL = """
+WITH loc AS (
+    SELECT CAST(snapshot_ts AS DATE) AS ddate, group_code, dept_id, storage_id, goods_group,
+           SUM(CASE WHEN hour(snapshot_ts) >= 16 THEN amount - reserve END) AS ev,
+           COUNT(CASE WHEN hour(snapshot_ts) >= 16 THEN 1 END) AS ev_rows,
+           SUM(CASE WHEN hour(snapshot_ts) < 16 THEN amount - reserve END) AS mo
+    FROM stock_snapshots
+    WHERE CAST(snapshot_ts AS DATE) >= DATE '{start}' AND CAST(snapshot_ts AS DATE) < DATE '{end}'
+      AND storage_id IN (31, 34, 36, 39) AND goods_group IN (7, 31, 26, 25)
+      AND group_code IN (SELECT group_code FROM product_dictionary
+                         WHERE brand_class = 'СТМ' AND item_code IS NOT NULL AND item_code <> '-')
+    GROUP BY 1, 2, 3, 4, 5
+),
+r AS (
+    SELECT ddate,
+           CASE WHEN dept_id IN (26, 126) OR (dept_id = 15 AND storage_id IN (36, 39)) THEN 'РС' ELSE 'ЦС' END AS region,
+           group_code,
+           CAST(SUM(CASE WHEN goods_group IN (7, 31, 26, 25, 44)
+                         THEN CASE WHEN ev_rows > 0 THEN COALESCE(ev, mo) ELSE mo END END) AS DECIMAL(18,4)) AS stock
+    FROM loc
+    GROUP BY 1, 2, 3
+),
+d AS (
+    SELECT *,
+           CASE WHEN lag(ddate) OVER w = ddate - 1 AND lag(stock) OVER w IS NOT NULL AND stock IS NOT NULL
+                THEN GREATEST(lag(stock) OVER w - stock, 0) END AS drawdown
+    FROM r
+    WINDOW w AS (PARTITION BY region, group_code ORDER BY ddate)
+),
+s AS (
+    SELECT ddate, region, group_code, stock,
+           CAST(SUM(drawdown) OVER w7 AS DECIMAL(38,4)) AS drawdown_7d,
+           COUNT(drawdown) OVER w7 AS drawdown_days
+    FROM d
+    WINDOW w7 AS (PARTITION BY region, group_code ORDER BY ddate ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+)
+SELECT *,
+       CASE WHEN stock <= 0 THEN 0.0
+            WHEN drawdown_7d > 0 THEN CAST(stock AS DOUBLE) * drawdown_days / CAST(drawdown_7d AS DOUBLE) END
+           AS days_of_cover
+FROM s
+"""

@@ -60,6 +60,7 @@ CASES = {
     "unpriced_buffered_items": (batch.unpriced_buffered_items, span(prices_sql.UNPRICED_BUFFERED_ITEMS_SQL)),
     "price_coverage_by_concern": (batch.price_coverage_by_concern, span(prices_sql.PRICE_COVERAGE_BY_CONCERN_SQL)),
     "morning_evening_delta": (batch.morning_evening_delta, stock_sql.MORNING_EVENING_DELTA_SQL),
+    "days_of_cover": (batch.days_of_cover, mart_sql.render(stock_sql.DAYS_OF_COVER_SQL, SPAN_START, SPAN_END)),
     "multi_snapshot_halves": (batch.multi_snapshot_halves, stock_sql.MULTI_SNAPSHOT_HALVES_SQL),
     "stale_stock_locations": (batch.stale_stock_locations, feed(stock_sql.STALE_STOCK_LOCATIONS_SQL)),
     "current_stock": (batch.current_stock, feed(stock_sql.CURRENT_STOCK_SQL)),
