@@ -127,9 +127,13 @@ def shortage_stream(spark: SparkSession, tables: SourceTables, source: str, loca
 
     After each micro-batch, the mart rows of the days whose stock changed
     are recomputed from the streamed location stock and the other tables
-    (read whole), and only those days of the mart table are replaced.
+    (read whole), and only those days of the mart table are replaced. A
+    day with no snapshot at all (its buffers meet no stock) is computed
+    once a later day's stock arrives: every such gap since the first
+    streamed day is refreshed with the batch.
     """
     def refresh(days: list[dt.date]) -> None:
+        days = sorted(set(days) | set(_gap_days(spark, location_table, max(days))))
         start, end = min(days), max(days) + dt.timedelta(days=1)
         location = read_location_stock(spark, location_table).where(
             F.col("ddate").isin(*[C.date_lit(d) for d in days]))
@@ -140,3 +144,16 @@ def shortage_stream(spark: SparkSession, tables: SourceTables, source: str, loca
     run_stock_stream(spark, source, location_table, checkpoint, cfg, scoped=True,
                      max_files_per_trigger=max_files_per_trigger, on_days=refresh, file_glob=file_glob)
     return loads.read_mart(spark, mart_table)
+
+
+def _gap_days(spark: SparkSession, location_table: str, until: dt.date) -> list[dt.date]:
+    """Calendar days up to ``until`` after the first streamed day that have no location stock.
+
+    Only the table's distinct days reach the driver (one value per day).
+    """
+    seen = {r[0] for r in read_location_stock(spark, location_table).select("ddate").distinct().collect()}
+    if not seen:
+        return []
+    first = min(seen)
+    return [first + dt.timedelta(days=i) for i in range((until - first).days + 1)
+            if first + dt.timedelta(days=i) not in seen]

@@ -55,6 +55,23 @@ def test_shortage_stream_equals_the_batch_mart(spark, scratch):
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
 
 
+def test_shortage_stream_fills_a_day_without_snapshots(spark, scratch):
+    golden = golden_tables(spark)
+    without_6th = golden.stock_snapshots.where("cast(snapshot_ts as date) <> date'2024-01-06'")
+    tables = SourceTables(golden.product_dictionary, golden.product_dim, golden.buffers, without_6th,
+                          golden.purchase_prices, golden.purchase_lists)
+    feed = f"{scratch}/feed"
+    rows = sorted(without_6th.collect(), key=lambda r: r.snapshot_ts)
+    drop(spark, feed, "f1", [r for r in rows if r.snapshot_ts.day == 5], schemas.STOCK_SNAPSHOTS)
+    drop(spark, feed, "f2", [r for r in rows if r.snapshot_ts.day == 7], schemas.STOCK_SNAPSHOTS)
+    streamed = stock_streams.shortage_stream(spark, tables, f"{feed}/*", f"{scratch}/loc", f"{scratch}/mart",
+                                             f"{scratch}/ckpt", LATIN, max_files_per_trigger=1)
+    batch = mart.shortage_mart(tables, dt.date(2024, 1, 5), dt.date(2024, 1, 8), LATIN)
+    got = sorted(map(tuple, streamed.collect()))
+    assert any(r[0] == dt.date(2024, 1, 6) for r in got)
+    assert got == sorted(map(tuple, batch.collect()))
+
+
 def test_price_upsert_ignores_arrival_order_and_replays(spark, scratch):
     feed, table = f"{scratch}/feed", f"{scratch}/current"
     new = (dt.datetime(2025, 4, 2), dt.date(2025, 4, 2), "A", Decimal(2), Decimal(2))
