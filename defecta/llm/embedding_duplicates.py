@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from defecta.llm.blocks import block_pairs, local_components
+from defecta.llm.blocks import comparable, deal_out, local_components
 from defecta.llm.common import written
 from defecta.llm.components import connected_components
 
@@ -21,7 +21,7 @@ MIN_COSINE = 0.93
 # A pair at the least cosine shares a table's bucket with probability 0.28, and none of 24 with 0.0004.
 TABLES = 24
 BITS = 10
-BLOCK = 1_024
+BLOCK = 768
 
 
 def _signatures(vectors: pd.Series) -> pd.Series:
@@ -39,19 +39,21 @@ def _signatures(vectors: pd.Series) -> pd.Series:
 
 
 def _compare(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
-    """Links within one block or between two, counted unless an earlier table has them."""
+    """Links among the vectors of one group, counted unless an earlier table has them.
+
+    Vectors of other lengths than the first's are compared among themselves.
+    """
+    sizes = rows["embedding"].map(len)
+    if sizes.nunique() > 1:
+        return pd.concat([_compare(part, min_cosine) for _, part in rows.groupby(sizes)])
     vectors = np.stack(rows["embedding"].to_list()).astype(float)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = vectors @ vectors.T >= min_cosine
+    linked = (vectors @ vectors.T >= min_cosine) & comparable(rows)
     np.fill_diagonal(linked, False)
-    if rows["first"].iloc[0] != rows["second"].iloc[0]:
-        block = rows["block"].to_numpy()
-        linked &= block[:, None] != block
     a, b = np.nonzero(linked)
-    signatures, table = np.stack(rows["signatures"].to_list()), int(rows["table"].iloc[0])
-    fresh = np.ones(len(a), bool)
-    for t in range(table):
-        fresh &= signatures[a, t] != signatures[b, t]
+    signatures = np.stack(rows["signatures"].to_list())
+    # The first table in which the two meet.
+    fresh = (signatures[a] == signatures[b]).argmax(axis=1) == rows["table"].to_numpy()[a]
     copies, ids = rows["copies"].to_numpy(), rows["rep"].to_numpy()
     links = np.bincount(a[fresh], copies[b[fresh]], len(rows)).astype(int)
     found = pd.DataFrame({"rep": ids, "links": links, "other": ids[local_components(linked)]})
@@ -77,8 +79,8 @@ def link_embeddings(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> Da
     signed = written(distinct.withColumn("signatures", F.pandas_udf(_signatures, "array<int>")("embedding")), "signed")
     tables = signed.select("*", F.posexplode("signatures").alias("table", "number")).withColumn(
         "bucket", F.xxhash64("label", "table", "number", F.size("embedding")))
-    pairs = block_pairs(tables, "bucket", "rep", BLOCK)
-    found = written(pairs.groupBy("bucket", "first", "second").applyInPandas(
+    met = deal_out(tables, "bucket", "rep", BLOCK)
+    found = written(met.groupBy("group").applyInPandas(
         lambda rows: _compare(rows, min_cosine), "rep long, links long, other long"), "cosine-links")
     counts = found.groupBy("rep").agg(F.sum("links").alias("links"))
     parts = connected_components(found.select(F.col("rep").alias("a"), F.col("other").alias("b")))

@@ -22,6 +22,9 @@ ORDERS = (3, 4, 5)
 BITS = 17
 # Rows of each class to fit on.
 MAX_SAMPLE = 1_500
+# Pull of the embeddings toward zero, and the share of toxic texts to expect.
+DECAY = 1e-6
+PRIOR = 0.3
 
 
 @dataclass(frozen=True)
@@ -40,50 +43,53 @@ class ToxicityModel:
 
 
 def _training_rows(batches):
-    """Each text's distinct words as lists of hashed n-grams, flattened."""
+    """Each text's distinct words."""
     for batch in batches:
-        for doc_id, text, toxic in zip(batch["doc_id"], batch["text"], batch["toxic"]):
-            words = sorted({w for data in subwords.chunks(text) for w in data.tobytes().split()})
-            data = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8)
-            starts = np.flatnonzero((data[:-1] == 32) & (data[1:] != 32))
-            found = list(subwords.grams(data, ORDERS, BITS))
-            at = np.concatenate([a for a, _ in found] or [np.empty(0, int)])
-            ids = np.concatenate([i for _, i in found] or [np.empty(0, int)])
-            order = np.argsort(at, kind="stable")
-            sizes = np.bincount(np.searchsorted(starts, at, side="right") - 1, minlength=len(starts))
-            yield pd.DataFrame({"doc_id": [doc_id], "toxic": [int(toxic)], "ids": [ids[order].astype(np.int32)],
-                                "sizes": [sizes[sizes > 0].astype(np.int32)]})
-
-
-def fit_toxicity_model(labelled: DataFrame, max_sample: int = MAX_SAMPLE, dims: int = 8, epochs: int = 150,
-                       seed: int = 0) -> ToxicityModel | None:
+        words = [sorted({w for data in subwords.chunks(t) for w in data.tobytes().split()}) for t in batch["text"]]
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "words": words})
+
+
+def _word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed n-grams of all words in turn, and how many each word has."""
+    data = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8)
+    starts = np.flatnonzero((data[:-1] == 32) & (data[1:] != 32))
+    at, ids = (np.concatenate(x) for x in zip(*subwords.grams(data, ORDERS, BITS)))
+    word = np.searchsorted(starts, at, side="right") - 1
+    return ids[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
+
+
+def fit_toxicity_model(labelled: DataFrame, max_sample: int = MAX_SAMPLE) -> ToxicityModel | None:
     """Fit on at most ``max_sample`` rows of each class of ``labelled`` (doc_id, text, toxic).
 
-    Rows with null text or label are left out. None unless both classes occur.
+    Rows with null or empty text or null label are left out. None unless both classes occur.
     """
     known = labelled.filter("text is not null and toxic in (0, 1)").select("doc_id", "text", "toxic")
-    kind = "doc_id long, toxic int, ids array<int>, sizes array<int>"
     rows = pd.concat([labelled_sample(known.filter(F.col("toxic") == c), "doc_id", max_sample)
-                      .mapInPandas(_training_rows, kind).toPandas() for c in (0, 1)])
-    rows = rows[rows["sizes"].map(len) > 0].sort_values("doc_id", kind="stable")
-    if rows["toxic"].nunique() < 2:
-        return None
-    ids, sizes = np.concatenate(rows["ids"].to_list()), np.concatenate(rows["sizes"].to_list())
-    word_of = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    per_doc = rows["sizes"].map(len).to_numpy()
+                      .mapInPandas(_training_rows, "doc_id long, toxic int, words array<binary>").toPandas()
+                      for c in (0, 1)])
+    rows = rows[rows["words"].map(len) > 0].sort_values("doc_id", kind="stable")
+    return fit(rows["words"].to_list(), rows["toxic"].to_numpy()) if rows["toxic"].nunique() == 2 else None
+
+
+def fit(texts: list[list[bytes]], toxic: np.ndarray, dims: int = 8, epochs: int = 120, decay: float = DECAY,
+        prior: float = PRIOR, seed: int = 0) -> ToxicityModel:
+    """Fit on the distinct words of each text; ``prior`` is the share of toxic texts to expect."""
+    vocabulary, flat = np.unique(np.array([bytes(w) for t in texts for w in t], object), return_inverse=True)
+    ids, sizes = _word_grams(vocabulary.tolist())
+    per_doc = np.array([len(t) for t in texts])
     doc_starts, doc_of = np.r_[0, np.cumsum(per_doc)[:-1]], np.repeat(np.arange(len(per_doc)), per_doc)
-    toxic = rows["toxic"].to_numpy().astype(float)
-    importance = np.where(toxic == 1, 0.5 / toxic.sum(), 0.5 / (1 - toxic).sum())
+    word_starts = np.r_[0, np.cumsum(sizes)[:-1]]
+    toxic = toxic.astype(float)
+    importance = np.where(toxic == 1, prior / toxic.sum(), (1 - prior) / (1 - toxic).sum())
 
     rng = np.random.default_rng(seed)
-    embed = rng.normal(0, 0.01, (1 << BITS, dims)).astype(np.float32)
-    out = rng.normal(0, 1 / np.sqrt(dims), (dims, 2)).astype(np.float32)
-    params = [embed, out, np.array([-2.0])]
+    params = [rng.normal(0, 0.01, (1 << BITS, dims)).astype(np.float32),
+              rng.normal(0, 1 / np.sqrt(dims), (dims, 2)).astype(np.float32), np.array([-2.0])]
     first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
     for step in range(1, epochs + 1):
         embed, out, bias = params
         direction = out[:, 1] - out[:, 0]
-        words = np.bincount(word_of, (embed @ direction)[ids], len(sizes)) / sizes
+        words = (np.add.reduceat((embed @ direction)[ids], word_starts) / sizes)[flat]
         # The soft maximum hardens as training goes on.
         sharp = 1 + 3 * step / epochs
         top = np.maximum.reduceat(words, doc_starts)
@@ -91,10 +97,11 @@ def fit_toxicity_model(labelled: DataFrame, max_sample: int = MAX_SAMPLE, dims:
         total = np.add.reduceat(share, doc_starts)
         logit = top + np.log(total / per_doc ** (1 - step / epochs)) / sharp + bias[0]
         error = (1 / (1 + np.exp(-logit)) - toxic) * importance
-        per_word = error[doc_of] * share / total[doc_of] / sizes
-        per_gram = np.bincount(ids, per_word[word_of], 1 << BITS).astype(np.float32)
+        per_word = np.bincount(flat, error[doc_of] * share / total[doc_of], len(sizes)) / sizes
+        per_gram = np.bincount(ids, np.repeat(per_word, sizes), 1 << BITS).astype(np.float32)
         toward = embed.T @ per_gram
-        grads = [np.outer(per_gram, direction), np.stack([-toward, toward], axis=1), np.array([error.sum()])]
+        grads = [np.outer(per_gram, direction) + decay * embed, np.stack([-toward, toward], axis=1),
+                 np.array([error.sum()])]
         for p, g, m, v, rate in zip(params, grads, first, second, (0.05, 0.01, 0.05)):
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
