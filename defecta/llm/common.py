@@ -11,6 +11,9 @@ from defecta.session import work_folder
 # exactly these six characters, so Python tasks and SQL expressions agree on words.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Rows of a few numbers each that a join may broadcast: some tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared work folder and read it back.
@@ -23,6 +26,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_side(rows: DataFrame, most: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a narrow written table for broadcast if it has at most ``most`` rows.
+
+    This spares a large other side, such as the texts, its shuffle. Above that, Spark joins
+    both sides by a shuffle.
+    """
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def id_remainder(doc_id: Column, modulus: int) -> Column:
     """crc32 of the id's decimal text, modulo ``modulus``: a stable fold number."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % modulus

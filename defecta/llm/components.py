@@ -16,8 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     along chains. Every round is written out, so nothing is computed twice or held by the
     driver. Links to null are ignored; links of a node to itself make it a component.
     """
-    links = links.filter("a is not null and b is not null")
-    nodes = written(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "nodes")
+    links = written(links.filter("a is not null and b is not null"), "links")
+    nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
     left = written(links.filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                    .distinct(), "links")
     rounds = []

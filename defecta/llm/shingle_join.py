@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from defecta.llm.blocks import local_components
-from defecta.llm.common import written
+from defecta.llm.common import small_side, written
 from defecta.llm.components import connected_components
 
 WORDS = 4
@@ -123,10 +123,18 @@ def _links(rows: pd.DataFrame, min_percent: int) -> np.ndarray:
 
 
 def _compare(rows: pd.DataFrame, min_percent: int) -> pd.DataFrame:
-    rows = rows.sort_values(["part", "rep"], ignore_index=True)
+    """Links that connect the texts of one group, or the connected parts of two.
+
+    Each group's own texts are connected by its own task, so two groups need one link for
+    each part that the other group connects to something new.
+    """
     linked = _links(rows, min_percent)
-    ids = rows["rep"].to_numpy()
-    return pd.DataFrame({"a": ids, "b": ids[local_components(linked)]})[linked.any(axis=1)]
+    ids, side = rows["rep"].to_numpy(), rows["side"].to_numpy()
+    root, ends = local_components(linked), np.flatnonzero(linked.any(axis=1))
+    if side.min() < side.max():
+        ends = np.unique(local_components(linked & (side[:, None] == side)))
+        ends = ends[root[ends] != ends]
+    return pd.DataFrame({"a": ids[ends], "b": ids[root[ends]]})
 
 
 def join_similar(documents: DataFrame, words: int = WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -156,13 +164,13 @@ def join_similar(documents: DataFrame, words: int = WORDS, min_percent: int = MI
             yield pd.DataFrame({"rep": batch["rep"], "part": batch["part"],
                                 "shingles": [shingle_set(t, words).tobytes() for t in batch["text"]]})
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("rep"), "text").join(groups, "rep")
+    texts = documents.select(F.col("doc_id").cast("long").alias("rep"), "text").join(small_side(groups), "rep")
     contents = written(texts.mapInPandas(hashed, "rep long, part long, shingles binary"), "shingles")
     sides = pairs.select("part", "other", F.explode(F.array_distinct(F.array("part", "other"))).alias("side"))
     tasks = sides.join(contents.withColumnRenamed("part", "side"), "side").select(
         "part", "other", F.col("side"), "rep", "shingles")
     links = tasks.groupBy("part", "other").applyInPandas(
-        lambda rows: _compare(rows.drop(columns="part").rename(columns={"side": "part"}), min_percent), "a long, b long")
+        lambda rows: _compare(rows, min_percent), "a long, b long")
     parts = connected_components(links).select(F.col("node").alias("rep"), "component")
     known = sets.select("digest", "rep").join(parts, "rep", "left").select(
         "digest", F.coalesce("component", "rep").alias("component"))
