@@ -10,6 +10,7 @@ are, and each piece finds its place in it by its rank among the pieces of its le
 from __future__ import annotations
 
 import functools
+import unicodedata
 import zlib
 
 import numpy as np
@@ -24,6 +25,8 @@ END_ID = 1
 # Words whose ids a Python worker remembers; it starts again when they are full.
 MAX_REMEMBERED = 1_500_000
 RANK_BUCKETS = 256
+# Byte-level vocabularies write bytes that don't print, in their order, as the characters from 256 on.
+BYTE_LETTERS = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class WordIds(dict):
@@ -40,12 +43,14 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def __missing__(self, word: bytes) -> bytes:
-        if word.isalpha():  # ASCII letters only: the steps before the merges leave them as they are
-            ids = [t.id for t in self.tokenizer.model.tokenize(word.decode().lower())]
-        elif word[-1:] in b".," and word[:-1].isalpha():
+        text = word.decode("utf-8", "replace")
+        if text.isalpha() and text.islower() and unicodedata.is_normalized("NFC", text):
+            # The steps before the merges would leave lower-case letters as they are.
+            ids = [t.id for t in self.tokenizer.model.tokenize(word.decode("latin-1").translate(BYTE_LETTERS))]
+        elif word[-1:] in b".," and text[:-1].isalpha():
             return self[word[:-1]] + self[word[-1:]]
         else:
-            ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         self[word] = found = np.array(ids, "<u4").tobytes()
         return found
 
