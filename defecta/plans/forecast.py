@@ -22,6 +22,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from defecta.session import checkpoint_root
+
 KEY = ["group_code", "management", "item_code"]
 FEATURES = ["short_today", "short_rate_7d", "coverage", "coverage_change", "listed_today"]
 
@@ -33,7 +35,8 @@ def daily_features(m: DataFrame) -> DataFrame:
         F.sum("amount").alias("amount"), F.sum("buffer").alias("buffer"),
         F.max(F.when(F.col("listed_shortage") == 1, 1).otherwise(0)).alias("listed"))
     w = Window.partitionBy(*KEY).orderBy("ddate")
-    coverage = F.least(F.greatest((F.col("amount") / F.col("buffer")).cast("double"), F.lit(-1.0)), F.lit(10.0))
+    ratio = (F.col("amount") / F.col("buffer")).cast("double")
+    coverage = F.signum(ratio) * F.log1p(F.abs(ratio))
     feats = day.select(
         "ddate", *KEY,
         F.col("short").cast("double").alias("short_today"),
@@ -91,6 +94,7 @@ def fit(features: DataFrame, train_end: dt.date) -> ShortageModel:
 
 def evaluate(features: DataFrame, holdout_days: int = 7) -> ForecastQuality:
     """Accuracy on the last ``holdout_days`` labelled days, next to two naive rules."""
+    checkpoint_root(features.sparkSession)
     features = features.checkpoint()
     last = features.where(F.col("label").isNotNull()).agg(F.max("ddate")).first()[0]
     cut = last - dt.timedelta(days=holdout_days - 1)
@@ -104,20 +108,20 @@ def evaluate(features: DataFrame, holdout_days: int = 7) -> ForecastQuality:
     return ForecastQuality(stats["n"], stats["acc"], stats["persist"], max(stats["rate"], 1 - stats["rate"]))
 
 
-def shortage_forecast(m: DataFrame, holdout_days: int = 7) -> DataFrame:
+def shortage_forecast(m: DataFrame) -> DataFrame:
     """Tomorrow's shortage probability for every product key seen on the latest day.
 
-    The model is fitted on all labelled days before the hold-out period, so
-    the scores are those whose accuracy ``evaluate`` reports.
+    The model is fitted on all labelled days; ``evaluate`` reports the
+    accuracy of one that has not seen the last of them.
     """
+    checkpoint_root(m.sparkSession)
     features = daily_features(m).checkpoint()
     last = features.agg(F.max("ddate")).first()[0]
     if last is None:
         return m.sparkSession.createDataFrame(
             [], "forecast_date date, group_code bigint, management string, item_code string, "
                 "short_today int, probability double, predicted_short int")
-    labelled_last = last - dt.timedelta(days=1)
-    model = fit(features, labelled_last - dt.timedelta(days=holdout_days - 1))
+    model = fit(features, last)
     scored = model.score(features.where(F.col("ddate") == F.lit(last)))
     return scored.select(
         F.date_add("ddate", 1).alias("forecast_date"), *KEY,

@@ -35,11 +35,17 @@ def price_cell(text_col: str, cfg: MartConfig = DEFAULT_CONFIG):
     return F.when(c.isNull() | c.isin(*cfg.null_texts), F.lit(None)).otherwise(c).cast(QTY)
 
 
-def decode_price_sheets(files: DataFrame, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Typed rows of the price sheet of each workbook, valid or not."""
+def decode_price_sheets(files: DataFrame, cfg: MartConfig = DEFAULT_CONFIG,
+                        key: tuple[str, ...] = ("path",)) -> DataFrame:
+    """Typed rows of the price sheet of each workbook, valid or not.
+
+    ``key`` columns are carried along. A price that is neither a number nor a
+    missing-value text fails the job, also on rows that the load would drop.
+    """
     raw = xlsx_scan(files, cfg.sheet_name, {"item": cfg.header_item, "gross": cfg.header_gross,
-                                            "net": cfg.header_net})
-    return raw.select("path", "row_number", F.col("item").alias("item_code"),
+                                            "net": cfg.header_net},
+                    numbers=("gross", "net"), null_texts=cfg.null_texts, key=key)
+    return raw.select(*key, "row_number", F.col("item").alias("item_code"),
                       price_cell("gross", cfg).alias("price_gross"),
                       price_cell("net", cfg).alias("price_net"))
 
@@ -146,33 +152,32 @@ def mart_backfill(spark: SparkSession, tables: SourceTables, mart_table: str, ru
     """One refresh per run date from ``first_run`` to ``last_run``, in date order.
 
     Each completed run date is appended to ``run_log`` after its refresh, so
-    a stopped backfill resumes from the first run date not completed.
+    a stopped backfill resumes with the run dates not completed, wherever
+    in the range they lie.
     A day's rows do not depend on which run computes them, so the rows of
     all remaining windows are computed once, in one job, into a staging
     table; each run then replaces its window from there (reading only its
     days), instead of recomputing every day three times.
     Returns the run dates refreshed by this call.
     """
-    done = sinks.read_table(spark, run_log, RUN_LOG)
-    last_done = done.agg(F.max("run_date")).first()[0]
-    day = first_run if last_done is None or last_done < first_run else last_done + dt.timedelta(days=1)
-    if day > last_run:
+    done = {r[0] for r in sinks.read_table(spark, run_log, RUN_LOG).where(
+        F.col("run_date").between(F.lit(first_run), F.lit(last_run))).select("run_date").distinct().collect()}
+    span = [first_run + dt.timedelta(days=i) for i in range((last_run - first_run).days + 1)]
+    left = [day for day in span if day not in done]
+    if not left:
         return []
-    span_start, _ = mart.refresh_window(day, cfg)
+    span_start, _ = mart.refresh_window(left[0], cfg)
     staging = work_folder(spark, "backfill")
     try:
         rows = mart.shortage_mart(tables, span_start, last_run, cfg)
-        rows.write.mode("overwrite").partitionBy("ddate").parquet(staging)
+        rows.hint("rebalance", "ddate").write.mode("overwrite").partitionBy("ddate").parquet(staging)
         staged = read_mart(spark, staging)
-        refreshed = []
-        while day <= last_run:
+        for day in left:
             start, end = mart.refresh_window(day, cfg)
             window = staged.where((F.col("ddate") >= F.lit(start)) & (F.col("ddate") < F.lit(end)))
             n = sinks.replace_window(spark, window, mart_table, start, end, schemas.SHORTAGE_MART)
             sinks.append_rows(spark.createDataFrame([(day, n)], RUN_LOG), run_log, partition_by=None)
-            refreshed.append(day)
-            day += dt.timedelta(days=1)
-        return refreshed
+        return left
     finally:
         sinks.remove_own_folder(spark, staging)
 
@@ -209,17 +214,15 @@ def daily_run(spark: SparkSession, tables: SourceTables, files: DataFrame, paths
 
 
 def price_backlog_drain(spark: SparkSession, files: DataFrame, paths: RunPaths,
-                        first_run_ts: dt.datetime, cfg: MartConfig = DEFAULT_CONFIG,
-                        max_runs: int | None = None) -> list[LoadResult]:
+                        first_run_ts: dt.datetime, cfg: MartConfig = DEFAULT_CONFIG) -> list[LoadResult]:
     """Daily loads from ``first_run_ts`` on, one day apart, until nothing is pending.
 
     The ledger carries over, so run i loads the i-th newest pending workbook
-    under its own run date. ``max_runs`` bounds the loop when the folder
-    keeps receiving files.
+    under its own run date. ``files`` is one listing, so the loop ends.
     """
     results = []
     run_ts = first_run_ts
-    while max_runs is None or len(results) < max_runs:
+    while True:
         result = price_load(spark, files, paths.ledger, paths.price_table, run_ts, cfg)
         if result.path is None:
             break
@@ -228,6 +231,21 @@ def price_backlog_drain(spark: SparkSession, files: DataFrame, paths: RunPaths,
     return results
 
 
+DRAIN_REPORT = "run_date date, file_name string"
+
+
+def drain_report(spark: SparkSession, results: list[LoadResult], price_table: str,
+                 first_run_ts: dt.datetime) -> DataFrame:
+    """One row per run of a backlog drain: run_date, file_name, price_rows and net_total."""
+    runs = spark.createDataFrame([(first_run_ts.date() + dt.timedelta(days=i), r.path.rsplit("/", 1)[-1])
+                                  for i, r in enumerate(results)], DRAIN_REPORT)
+    days = (sinks.read_table(spark, price_table, schemas.PURCHASE_PRICES).groupBy(F.col("ddate").alias("run_date"))
+            .agg(F.count("*").alias("price_rows"), F.sum("price_net").alias("net_total")))
+    return runs.join(days, "run_date", "left").select(
+        "run_date", "file_name", F.coalesce("price_rows", F.lit(0)).cast("bigint").alias("price_rows"),
+        F.coalesce("net_total", F.lit(0)).cast("decimal(38,4)").alias("net_total"))
+
+
 LEDGER_AUDIT = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("run_date", T.DateType()),
@@ -245,8 +263,7 @@ def ledger_audit(ledger: DataFrame, price_table: DataFrame, cfg: MartConfig = DE
     counts; a ledger entry matches when its day's multiset equals its sheet's.
     """
     entries = ledger.select("path", "run_date", "content")
-    decoded = decode_price_sheets(entries.select("path", "content"), cfg).join(
-        entries.select("path", "run_date"), "path")
+    decoded = decode_price_sheets(entries, cfg, key=("path", "run_date"))
     kept = decoded.where(F.col("price_net").isNotNull() & F.col("item_code").isNotNull()).select(
         "path", "run_date", "item_code",
         F.coalesce(F.col("price_gross"), F.lit(0).cast(QTY)).alias("price_gross"), "price_net")

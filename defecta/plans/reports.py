@@ -30,8 +30,10 @@ def buffer_fill_weekly(m: DataFrame) -> DataFrame:
 
     Weeks start on Monday. A supplier review reads this next to the
     shortage rate: a product can avoid a shortage (a third of the buffer)
-    while its buffer is still unfilled.
+    while its buffer is still unfilled. A buffer counts once, however many
+    items or purchase-list entries its group has.
     """
+    m = m.select("ddate", "concern_id", "group_code", "management", "replenishment", "amount", "buffer").distinct()
     week = F.date_trunc("week", F.col("ddate")).cast("date")
     return (m.groupBy(week.alias("week_start"), "concern_id")
             .agg(F.count("*").alias("buffers"),

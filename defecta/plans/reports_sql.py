@@ -26,7 +26,7 @@ BUFFER_FILL_WEEKLY_SQL = """
 SELECT CAST(date_trunc('week', ddate) AS DATE) AS week_start, concern_id, COUNT(*) AS buffers,
        COUNT(*) FILTER (WHERE amount >= buffer) AS covered,
        CAST(COUNT(*) FILTER (WHERE amount >= buffer) AS DOUBLE) / COUNT(*) AS fill_rate
-FROM ({mart}) m
+FROM (SELECT DISTINCT ddate, concern_id, group_code, management, replenishment, amount, buffer FROM ({mart}) r) m
 GROUP BY 1, 2
 """
 

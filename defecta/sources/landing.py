@@ -14,6 +14,8 @@ from defecta.config import DEFAULT_CONFIG, MartConfig
 from defecta.functions.columns import date_lit, file_name
 
 FILE_KEY = ["path", "modificationTime", "length"]
+# Spark lists files as file:/..., hdfs://host/...; a folder may be given with or without it.
+_STORE = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
 def landing_scan(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
@@ -44,9 +46,10 @@ def pending_workbooks(files: DataFrame, ledger: DataFrame | None, run_date: dt.d
     same (path, modificationTime, length) under another run date. Ledger
     rows of ``run_date`` itself do not count, so a rerun picks the same file.
     """
-    folder = cfg.landing_folder if cfg.landing_folder.endswith("/") else cfg.landing_folder + "/"
+    folder = re.sub(_STORE, "", cfg.landing_folder).rstrip("/") + "/"
     name = file_name(F.col("path"))
-    direct = F.col("path").rlike("^" + re.escape(folder) + "[^/]+$")
+    place = F.regexp_replace("path", _STORE, "")
+    direct = place.startswith(folder) & ~F.substr(place, F.lit(len(folder) + 1)).contains("/")
     candidates = files.where(direct & name.endswith(cfg.workbook_suffix)
                              & ~name.startswith(cfg.lock_prefix) & (F.col("length") > 0))
     candidates = candidates.select(*FILE_KEY)

@@ -59,6 +59,8 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType, partition
 
 def append_rows(df: DataFrame, target: str, partition_by: str | None = "ddate") -> int:
     """Append rows and return how many were written (counted while writing)."""
+    if partition_by:  # few files a day, whatever the number of tasks
+        df = df.hint("rebalance", partition_by)
     obs = Observation("append_rows")
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
     if partition_by:
@@ -104,6 +106,7 @@ def replace_days(spark: SparkSession, df: DataFrame, target: str, days: list[dt.
         if staging:
             rows.write.mode("overwrite").partitionBy(day_col).parquet(staging)
             rows = read_table(spark, staging, schema)
+        rows = rows.hint("rebalance", day_col)
         obs = Observation("replaced")
         (rows.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(day_col).alias("days"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -6,7 +6,8 @@ workbooks per task, columns emitted as text so that codes keep their
 leading zeros. Typing happens afterwards in Spark, where a bad number
 fails the cast. Only cell values are read: the sheet is found through the
 workbook's relationships; shared strings, inline strings, numbers and
-cached formula results are decoded; error cells read as empty.
+cached formula results are decoded. Columns that must hold numbers are
+checked here, where every row is seen, also those a later step drops.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -25,12 +26,17 @@ from pyspark.sql import types as T
 _REL_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _STRICT_REL_ID = "{http://purl.oclc.org/ooxml/officeDocument/relationships}id"
 _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
+_NUMBER = re.compile(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*")
 
 
 class WorkbookError(ValueError):
     """A workbook lacks the sheet or a header, or is not a workbook at all."""
 
 
+class CellError(str):
+    """The text of an error cell, such as #DIV/0!."""
+
+
 def _local(tag: str) -> str:
     return tag.rsplit("}", 1)[-1]
 
@@ -90,8 +96,12 @@ def _cell_value(cell, shared: list[str]) -> str | None:
     for child in cell:
         if _local(child.tag) == "v":
             value = child.text
-    if value is None or kind == "e":
+    if value is None:
         return None
+    if kind == "e":
+        return CellError(value)
+    if kind == "b":
+        return "TRUE" if value == "1" else "FALSE"
     if kind == "s":
         return shared[int(value)]
     return value
@@ -126,9 +136,14 @@ def sheet_rows(content: bytes, sheet: str) -> Iterator[tuple[int, dict[int, str]
                     yield number, cells
 
 
-def decode_columns(content: bytes, sheet: str, headers: Mapping[str, str]) -> list[tuple]:
+def decode_columns(content: bytes, sheet: str, headers: Mapping[str, str],
+                   numbers: Collection[str] = (), null_texts: Collection[str] = ()) -> list[tuple]:
     """Rows after the header of one sheet, with the columns named by header text.
 
+    A cell of a column in ``numbers`` must hold a number or one of
+    ``null_texts``, or ``WorkbookError`` names the row. In other columns an
+    error cell reads as empty.
+
     Returns (row_number, text of each requested column...) per row that has
     a value in any column. Missing sheet or header raises ``WorkbookError``.
     """
@@ -147,34 +162,44 @@ def decode_columns(content: bytes, sheet: str, headers: Mapping[str, str]) -> li
                     raise WorkbookError(f"sheet {sheet!r} has no column {header!r}")
                 positions[name] = min(found)
             continue
-        out.append((number, *[cells.get(positions[name]) for name in headers]))
+        values = {name: cells.get(positions[name]) for name in headers}
+        for name, value in values.items():
+            if name not in numbers:
+                values[name] = None if isinstance(value, CellError) else value
+            elif value is not None and value not in null_texts and not _NUMBER.fullmatch(value):
+                raise WorkbookError(f"row {number}, column {headers[name]!r}: {str(value)!r} is not a number")
+        out.append((number, *values.values()))
     if header_row is None:
         raise WorkbookError(f"sheet {sheet!r} has no header row")
     return out
 
 
-def xlsx_scan(files: DataFrame, sheet: str, columns: Mapping[str, str]) -> DataFrame:
-    """Decode one sheet of every workbook in ``files`` (columns ``path``, ``content``).
+def xlsx_scan(files: DataFrame, sheet: str, columns: Mapping[str, str], numbers: Collection[str] = (),
+              null_texts: Collection[str] = (), key: Collection[str] = ("path",)) -> DataFrame:
+    """Decode one sheet of every workbook in ``files`` (columns ``path``, ``content`` and ``key``).
 
-    ``columns`` maps output names to header texts. Output: ``path``,
-    ``row_number`` and one text column per requested column. A workbook
-    without the sheet or a header fails the job, naming the file.
+    ``columns`` maps output names to header texts. Output: the ``key``
+    columns, ``row_number`` and one text column per requested column. A
+    workbook without the sheet or a header, or with a bad number, fails the
+    job, naming the file. Workbooks are spread over the tasks by ``path``.
     """
-    names = list(columns)
-    schema = T.StructType([T.StructField("path", T.StringType()),
-                           T.StructField("row_number", T.IntegerType())]
+    names, key = list(columns), list(key)
+    schema = T.StructType([files.schema[k] for k in key]
+                          + [T.StructField("row_number", T.IntegerType())]
                           + [T.StructField(n, T.StringType()) for n in names])
-    header_map = dict(columns)
+    header_map, nulls = dict(columns), frozenset(null_texts)
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            records = []
-            for path, content in zip(batch["path"], batch["content"]):
+            for i, (path, content) in enumerate(zip(batch["path"], batch["content"])):
                 try:
-                    decoded = decode_columns(bytes(content), sheet, header_map)
+                    decoded = decode_columns(bytes(content), sheet, header_map, numbers, nulls)
                 except WorkbookError as exc:
                     raise WorkbookError(f"{path}: {exc}") from exc
-                records.extend((path, *row) for row in decoded)
-            yield pd.DataFrame.from_records(records, columns=["path", "row_number", *names])
+                own = [batch[k].iloc[i] for k in key]
+                yield pd.DataFrame.from_records([(*own, *row) for row in decoded],
+                                                columns=[*key, "row_number", *names])
 
-    return files.select("path", "content").mapInPandas(decode, schema)
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    wanted = list(dict.fromkeys([*key, "path", "content"]))
+    return files.select(*wanted).repartition(tasks, "path").mapInPandas(decode, schema)

@@ -1,11 +1,11 @@
 """Upserting the purchase-price feed into a current-price table, one row per item.
 
-Copy-on-write versions: micro-batch ``n`` reduces its rows to the best one
-per item, merges them with the newest earlier version and writes version
-``n`` in full. "Best" is the greatest (ddate, load_ts, price_net,
-price_gross), so an older row never replaces a newer one whatever the
-arrival order, and replaying a batch (after a restart, or the whole stream
-from the start) rewrites the same version.
+Copy-on-write versions: each micro-batch reduces its rows to the best one
+per item, merges them with the newest version and writes the next one in
+full. "Best" is the greatest (ddate, load_ts, price_net, price_gross), so an
+older row never replaces a newer one whatever the arrival order, and
+replaying a batch (after a restart, or the whole stream from the start)
+changes nothing. A run removes those of its own versions that it replaced.
 """
 
 from __future__ import annotations
@@ -41,9 +41,9 @@ def _versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(found)
 
 
-def read_current_prices(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
-    """The newest complete version of the current-price table (older than ``before`` if given)."""
-    versions = [v for v in _versions(spark, table) if before is None or v < before]
+def read_current_prices(spark: SparkSession, table: str) -> DataFrame:
+    """The newest complete version of the current-price table."""
+    versions = _versions(spark, table)
     if not versions:
         return spark.createDataFrame([], CURRENT_PRICES)
     return sinks.read_table(spark, f"{table}/version={versions[-1]}", CURRENT_PRICES)
@@ -54,12 +54,18 @@ def price_stream_upsert(spark: SparkSession, source: str, table: str, checkpoint
     """Stream the price feed (a folder of Parquet files) into ``table`` until drained; return the current prices."""
     feed = feed_reader(spark, schemas.PURCHASE_PRICES, file_glob, max_files_per_trigger).parquet(source)
 
+    own: list[str] = []
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        previous = read_current_prices(spark, table, before=batch_id)
+        version = max(_versions(spark, table), default=-1) + 1
+        previous = read_current_prices(spark, table)
         incoming = batch.select(*CURRENT_PRICES.fieldNames())
         merged = current_price_table(previous.unionByName(incoming))
         merged.select(*CURRENT_PRICES.fieldNames()).write.mode("overwrite") \
-            .parquet(f"{table}/version={batch_id}")
+            .parquet(f"{table}/version={version}")
+        for replaced in own:
+            sinks.remove_own_folder(spark, replaced)
+        own[:] = [f"{table}/version={version}"]
 
     query = (feed.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

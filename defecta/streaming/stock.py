@@ -22,6 +22,7 @@ from defecta import schemas
 from defecta.config import DEFAULT_CONFIG, MartConfig
 from defecta.functions import columns as C
 from defecta.plans import loads, mart
+from defecta.session import work_folder
 from defecta.sources import sinks
 from defecta.sources.tables import SourceTables
 
@@ -98,7 +99,12 @@ def run_stock_stream(spark: SparkSession, source: str, location_table: str, chec
     agg = streaming_location_stock(snapshot_stream(spark, source, max_files_per_trigger, file_glob), cfg, scoped)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        days = merge_days(spark, batch, location_table, mart.LOCATION, LOCATION_STOCK)
+        # Written once, since the merge reads it several times and would run the aggregation each time.
+        staging = work_folder(spark, "stock-batch")
+        batch.write.parquet(staging)
+        days = merge_days(spark, sinks.read_table(spark, staging, LOCATION_STOCK), location_table, mart.LOCATION,
+                          LOCATION_STOCK)
+        sinks.remove_own_folder(spark, staging)
         if days and on_days is not None:
             on_days(days)
 
@@ -127,13 +133,11 @@ def shortage_stream(spark: SparkSession, tables: SourceTables, source: str, loca
 
     After each micro-batch, the mart rows of the days whose stock changed
     are recomputed from the streamed location stock and the other tables
-    (read whole), and only those days of the mart table are replaced. A
-    day with no snapshot at all (its buffers meet no stock) is computed
-    once a later day's stock arrives: every such gap since the first
-    streamed day is refreshed with the batch.
+    (read whole), and only those days of the mart table are replaced. Days
+    that have buffers but no snapshot at all are computed when the feed is
+    drained; their buffers meet no stock.
     """
     def refresh(days: list[dt.date]) -> None:
-        days = sorted(set(days) | set(_gap_days(spark, location_table, max(days))))
         start, end = min(days), max(days) + dt.timedelta(days=1)
         location = read_location_stock(spark, location_table).where(
             F.col("ddate").isin(*[C.date_lit(d) for d in days]))
@@ -143,17 +147,9 @@ def shortage_stream(spark: SparkSession, tables: SourceTables, source: str, loca
 
     run_stock_stream(spark, source, location_table, checkpoint, cfg, scoped=True,
                      max_files_per_trigger=max_files_per_trigger, on_days=refresh, file_glob=file_glob)
+    stocked = read_location_stock(spark, location_table).select("ddate").distinct()
+    # One value per day.
+    without_stock = [r[0] for r in tables.buffers.select("ddate").distinct().join(stocked, "ddate", "left_anti").collect()]
+    if without_stock:
+        refresh(without_stock)
     return loads.read_mart(spark, mart_table)
-
-
-def _gap_days(spark: SparkSession, location_table: str, until: dt.date) -> list[dt.date]:
-    """Calendar days up to ``until`` after the first streamed day that have no location stock.
-
-    Only the table's distinct days reach the driver (one value per day).
-    """
-    seen = {r[0] for r in read_location_stock(spark, location_table).select("ddate").distinct().collect()}
-    if not seen:
-        return []
-    first = min(seen)
-    return [first + dt.timedelta(days=i) for i in range((until - first).days + 1)
-            if first + dt.timedelta(days=i) not in seen]

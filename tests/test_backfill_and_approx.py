@@ -69,3 +69,12 @@ def test_distinct_groups_within_five_percent(spark):
                            FROM '{folder}/stock_snapshots.parquet' WHERE amount > 0 GROUP BY 1, 2""").fetchall()
     assert len(exact) == len(got)
     assert all(abs(got[(d, k)] - n) <= 0.05 * n for d, k, n in exact)
+
+
+def test_backfill_fills_gaps_and_ignores_later_runs(spark, scratch):
+    tables = golden_tables(spark)
+    log, table = f"{scratch}/log", f"{scratch}/mart"
+    day = lambda d: dt.date(2024, 1, d)
+    assert loads.mart_backfill(spark, tables, table, log, day(8), day(8), LATIN) == [day(8)]
+    assert loads.mart_backfill(spark, tables, table, log, day(6), day(6), LATIN) == [day(6)]
+    assert loads.mart_backfill(spark, tables, table, log, day(5), day(8), LATIN) == [day(5), day(7)]

@@ -10,7 +10,7 @@ def test_forecast_beats_naive_rules_on_held_out_days(spark):
     quality = forecast.evaluate(forecast.daily_features(m), holdout_days=7)
     assert quality.held_out_rows > 500
     assert quality.accuracy > quality.majority_accuracy + 0.1
-    assert quality.accuracy >= quality.persistence_accuracy - 0.02
+    assert quality.accuracy > quality.persistence_accuracy
 
 
 def test_forecast_scores_every_product_of_the_last_day(spark):

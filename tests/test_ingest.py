@@ -169,3 +169,63 @@ def test_no_pending_file_still_refreshes(spark, scratch):
     sinks.append_rows(tables.purchase_prices, paths.price_table)
     row = loads.daily_run(spark, tables, listing(spark, []), paths, RUN_TS, LATIN).collect()[0]
     assert (row.loaded_path, row.price_rows, row.mart_rows) == (None, 0, 10)
+
+
+def bad_sheet(cell):
+    """A made-up sheet whose last row, which the load would drop, has a bad gross price."""
+    return workbook([("products_stm_only", [[ITEM, GROSS, NET], ["A", 2, 1], ["B", cell, None]])])
+
+
+def test_bad_price_on_a_dropped_row_fails_and_changes_nothing(spark, scratch):
+    files = listing(spark, [(f"{FOLDER}a.xlsx", T0, bad_sheet("много"))])
+    with pytest.raises(Exception, match="is not a number"):
+        loads.price_load(spark, files, f"{scratch}/ledger", f"{scratch}/prices", RUN_TS)
+    with pytest.raises(Exception, match="is not a number"):
+        loads.price_sheet_rejects(loads.decode_price_sheets(files)).collect()
+    assert not sinks.path_exists(spark, f"{scratch}/ledger")
+    assert sinks.read_table(spark, f"{scratch}/prices", schemas.PURCHASE_PRICES).count() == 0
+
+
+def test_error_and_boolean_prices_fail_but_missing_values_do_not():
+    from defecta.sources import xlsx
+
+    for kind, text, fails in (("e", "#DIV/0!", True), ("b", "1", True), ("e", "#N/A", False)):
+        cell = xlsx.ET.fromstring(f'<c t="{kind}"><v>{text}</v></c>')
+        value = xlsx._cell_value(cell, [])
+        ok = value in DEFAULT_CONFIG.null_texts or bool(xlsx._NUMBER.fullmatch(value))
+        assert ok is not fails
+
+
+def test_real_drop_folder(spark, tmp_path):
+    """Workbooks in a folder with a subfolder and a lock file: the newest first, the next a day later."""
+    import os
+    from dataclasses import replace
+
+    from fixtures import LATIN
+
+    folder = tmp_path / "цены"
+    (folder / "архив").mkdir(parents=True)
+    for i, name in enumerate(["Цены 1.xlsx", "Цены 2.xlsx", "~$Цены 2.xlsx", "архив/Цены 3.xlsx"]):
+        (folder / name).write_bytes(price_workbook())
+        os.utime(folder / name, (1_700_000_000 + i, 1_700_000_000 + i))
+    tables = golden_tables(spark)
+    paths = loads.RunPaths(*(str(tmp_path / n) for n in ("prices", "ledger", "mart")))
+    sinks.append_rows(tables.purchase_prices, paths.price_table)
+    for day, name in enumerate(["Цены 2.xlsx", "Цены 1.xlsx", None]):
+        row = loads.daily_run(spark, tables, landing.landing_scan(spark, str(folder)), paths,
+                              RUN_TS + dt.timedelta(days=day), replace(LATIN, landing_folder=str(folder))).first()
+        assert (row.loaded_path and row.loaded_path.rsplit("/", 1)[-1]) == name
+    assert loads.read_ledger(spark, paths.ledger).count() == 2
+
+
+def test_audit_of_a_file_name_delivered_twice(spark, scratch):
+    """Two made-up deliveries under one name, loaded on two days, are audited each by its own day."""
+    ledger, prices = f"{scratch}/ledger", f"{scratch}/prices"
+    for day, rows in enumerate(([["A", 2, 1], ["B", 2, 1]], [["C", 3, 2]])):
+        content = workbook([("products_stm_only", [[ITEM, GROSS, NET], *rows])])
+        files = listing(spark, [(f"{FOLDER}a.xlsx", T0 + dt.timedelta(days=day), content)])
+        loads.price_load(spark, files, ledger, prices, RUN_TS + dt.timedelta(days=day))
+    audit = loads.ledger_audit(loads.read_ledger(spark, ledger),
+                               sinks.read_table(spark, prices, schemas.PURCHASE_PRICES)).collect()
+    assert sorted((r.decoded_rows, r.kept_rows, r.loaded_rows, r.matches) for r in audit) == [
+        (1, 1, 1, True), (2, 2, 2, True)]

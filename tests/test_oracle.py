@@ -88,9 +88,9 @@ def scale(request):
 def test_matches_reference_sql(spark, scale, name):
     folder, con = scale
     job, sql = CASES[name]
-    assert_same(job(spark, folder), con, sql) >= 0
+    assert_same(job(spark, folder), con, sql)
 
 
 def test_span_mart_equals_the_backfill_sql(spark):
     folder = data_dir("odd")
-    assert_same(batch.span_mart(spark, folder), duck(folder), span(reports_sql.MART_SQL)) > 0
+    assert assert_same(batch.span_mart(spark, folder), duck(folder), span(reports_sql.MART_SQL)) > 0

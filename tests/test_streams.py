@@ -51,7 +51,7 @@ def test_shortage_stream_equals_the_batch_mart(spark, scratch):
     drop(spark, feed, "f2", rows[5:], schemas.STOCK_SNAPSHOTS)
     streamed = stock_streams.shortage_stream(spark, tables, f"{feed}/*", f"{scratch}/loc", f"{scratch}/mart",
                                              f"{scratch}/ckpt", LATIN, max_files_per_trigger=1)
-    batch = mart.shortage_mart(tables, dt.date(2024, 1, 5), dt.date(2024, 1, 8), LATIN)
+    batch = mart.shortage_mart(tables, dt.date(2024, 1, 4), dt.date(2024, 1, 8), LATIN)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
 
 
@@ -66,7 +66,7 @@ def test_shortage_stream_fills_a_day_without_snapshots(spark, scratch):
     drop(spark, feed, "f2", [r for r in rows if r.snapshot_ts.day == 7], schemas.STOCK_SNAPSHOTS)
     streamed = stock_streams.shortage_stream(spark, tables, f"{feed}/*", f"{scratch}/loc", f"{scratch}/mart",
                                              f"{scratch}/ckpt", LATIN, max_files_per_trigger=1)
-    batch = mart.shortage_mart(tables, dt.date(2024, 1, 5), dt.date(2024, 1, 8), LATIN)
+    batch = mart.shortage_mart(tables, dt.date(2024, 1, 4), dt.date(2024, 1, 8), LATIN)
     got = sorted(map(tuple, streamed.collect()))
     assert any(r[0] == dt.date(2024, 1, 6) for r in got)
     assert got == sorted(map(tuple, batch.collect()))
@@ -91,3 +91,25 @@ def test_empty_tables_are_fine(spark):
         schemas.PRODUCT_DICTIONARY, schemas.PRODUCT_DIM, schemas.BUFFERS, schemas.STOCK_SNAPSHOTS,
         schemas.PURCHASE_PRICES, schemas.PURCHASE_LISTS)))
     assert mart.shortage_mart_for_run(empty, dt.date(2024, 1, 8)).count() == 0
+
+
+def test_shortage_stream_has_days_before_and_after_the_stock(spark, scratch):
+    golden = golden_tables(spark)
+    only_6th = golden.stock_snapshots.where("cast(snapshot_ts as date) = date'2024-01-06'")
+    tables = SourceTables(golden.product_dictionary, golden.product_dim, golden.buffers, only_6th,
+                          golden.purchase_prices, golden.purchase_lists)
+    drop(spark, f"{scratch}/feed", "f1", only_6th.collect(), schemas.STOCK_SNAPSHOTS)
+    streamed = stock_streams.shortage_stream(spark, tables, f"{scratch}/feed/*", f"{scratch}/loc",
+                                             f"{scratch}/mart", f"{scratch}/ckpt", LATIN)
+    days = golden.buffers.agg({"ddate": "min"}).first()[0], golden.buffers.agg({"ddate": "max"}).first()[0]
+    batch = mart.shortage_mart(tables, days[0], days[1] + dt.timedelta(days=1), LATIN)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_price_replay_from_a_fresh_checkpoint_keeps_a_new_price(spark, scratch):
+    feed, table = f"{scratch}/feed", f"{scratch}/current"
+    for n in (1, 2, 3):
+        drop(spark, feed, f"f{n}", [(dt.datetime(2025, 4, n), dt.date(2025, 4, n), "A", Decimal(n), Decimal(n))],
+             schemas.PURCHASE_PRICES)
+        got = price_streams.price_stream_upsert(spark, f"{feed}/*", table, f"{scratch}/ckpt{n}", max_files_per_trigger=1)
+        assert [r.price_net for r in got.collect()] == [Decimal(n)]

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import types as T
 
+from defecta import schemas
 from defecta.sources import sinks
 
 SCHEMA = T.StructType([T.StructField("ddate", T.DateType()), T.StructField("v", T.IntegerType())])
@@ -57,3 +58,16 @@ def test_replace_day_on_a_new_table(spark, scratch):
 
 def test_reading_a_missing_table_gives_no_rows(spark, scratch):
     assert rows_of(spark, f"{scratch}/none") == []
+
+
+def test_many_tasks_leave_few_files_a_day(spark, scratch):
+    import glob
+
+    rows = spark.range(3000).selectExpr(
+        "cast(date'2025-03-03' as timestamp_ntz) as load_ts", "date_add(date'2025-03-03', cast(id % 3 as int)) as ddate",
+        "cast(id as string) as item_code", "cast(1 as decimal(18,4)) as price_gross", "cast(1 as decimal(18,4)) as price_net")
+    target = f"{scratch}/prices"
+    days = [dt.date(2025, 3, 3 + i) for i in range(3)]
+    sinks.replace_days(spark, rows.repartition(64), target, days, schemas.PURCHASE_PRICES)
+    sinks.append_rows(rows.repartition(64), target)
+    assert len(glob.glob(target.removeprefix("file:") + "/ddate=*/*.parquet")) <= 12
