@@ -32,7 +32,7 @@ WORDS = 4
 MIN_PERCENT = 85
 BANDS = 22
 ROWS = 4
-GROUP_SIZE = 256
+GROUP_SIZE = 512
 # Texts whose shingles are united in one row of the matrix, and columns handled at once.
 UNION_SIZE = 16
 COLUMNS = 8_192
@@ -152,9 +152,10 @@ def join_similar(documents: DataFrame, words: int = WORDS, min_percent: int = MI
     crowded = banded.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     placed = written(banded.join(crowded, "bucket"), "crowded")
     # The group: the text's most crowded bucket, split by a hash if it is large.
-    own = placed.groupBy("rep").agg(F.max(F.struct("n", "bucket")).alias("own"))
-    part = F.pmod(F.xxhash64("rep", F.lit("part")), F.ceil(F.col("own.n") / GROUP_SIZE))
-    groups = written(own.select("rep", F.xxhash64("own.bucket", part).alias("part")), "groups")
+    own = written(placed.groupBy("rep").agg(F.max(F.struct("n", "bucket"))["bucket"].alias("own")), "own")
+    members = own.groupBy("own").agg(F.count("*").alias("members"))
+    part = F.pmod(F.xxhash64("rep", F.lit("part")), F.ceil(F.col("members") / GROUP_SIZE))
+    groups = written(own.join(members, "own").select("rep", F.xxhash64("own", part).alias("part")), "groups")
     meeting = placed.join(groups, "rep").select("bucket", "part").distinct()
     pairs = (meeting.join(meeting.withColumnRenamed("part", "other"), "bucket").filter("part <= other")
              .select("part", "other").distinct())
