@@ -5,8 +5,9 @@ union of shingles bounds the overlap that any of its texts can have with a query
 only groups whose bound allows a link are opened and compared exactly.
 
 1. Each text becomes a set of hashed shingles. Texts with equal sets count once.
-2. Min-hash bands put similar texts into common buckets. A text joins the group of its most
-   crowded bucket, and large groups are split. Two groups are compared if they share a bucket.
+2. Min-hash bands put similar texts into common buckets. A text joins the group of the most
+   crowded bucket within a few steps, so that a family of copies is one group and not one per
+   bucket. Large groups are split. Two groups are compared if they share a bucket.
 3. A task gets the texts of one pair of groups and returns one link per connected text, never
    all pairs.
 
@@ -33,6 +34,8 @@ MIN_PERCENT = 85
 BANDS = 22
 ROWS = 4
 GROUP_SIZE = 512
+# How often texts take over the most crowded bucket known to the texts they share a bucket with.
+GATHERING_STEPS = 2
 # Texts whose shingles are united in one row of the matrix, and columns handled at once.
 UNION_SIZE = 16
 COLUMNS = 8_192
@@ -151,8 +154,12 @@ def join_similar(documents: DataFrame, words: int = WORDS, min_percent: int = MI
     banded = written(sets.select("rep", F.explode("bands").alias("bucket")), "bands")
     crowded = banded.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     placed = written(banded.join(crowded, "bucket"), "crowded")
-    # The group: the text's most crowded bucket, split by a hash if it is large.
-    own = written(placed.groupBy("rep").agg(F.max(F.struct("n", "bucket"))["bucket"].alias("own")), "own")
+    # The group: the most crowded bucket near the text, split by a hash if it is large.
+    own = written(placed.groupBy("rep").agg(F.max(F.struct("n", "bucket")).alias("own")), "own")
+    for _ in range(GATHERING_STEPS):
+        known = placed.join(own, "rep").groupBy("bucket").agg(F.max("own").alias("own"))
+        own = written(placed.join(known, "bucket").groupBy("rep").agg(F.max("own").alias("own")), "own")
+    own = own.select("rep", F.col("own.bucket").alias("own"))
     members = own.groupBy("own").agg(F.count("*").alias("members"))
     part = F.pmod(F.xxhash64("rep", F.lit("part")), F.ceil(F.col("members") / GROUP_SIZE))
     groups = written(own.join(members, "own").select("rep", F.xxhash64("own", part).alias("part")), "groups")
