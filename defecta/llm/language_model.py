@@ -34,7 +34,8 @@ UNITS = WORD_UNITS + CLASSES
 DIMS = 32
 NOISE = 64
 BATCH = 2_048
-ROUNDS = 2
+STEPS = 32
+RATE = 0.05
 # Distinct words that a task counts before it passes them on.
 MAX_COUNTED = 500_000
 
@@ -110,12 +111,11 @@ def fit_vocabulary(counts: DataFrame) -> Vocabulary:
                       int(whole["n"] or 0), whole["words"])
 
 
-def _summed(ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ids and the sum of each one's rows."""
-    order = np.argsort(ids, kind="stable")
-    ordered = ids[order]
-    starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
-    return ordered[starts], np.add.reduceat(values[order], starts, axis=0)
+def _summed(units: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For every unit, the sum of its rows of ``values``."""
+    width = values.shape[1]
+    cells = (units.astype(np.int64)[:, None] * width + np.arange(width)).ravel()
+    return np.bincount(cells, values.ravel(), UNITS * width).reshape(UNITS, width).astype(np.float32)
 
 
 class Trainer:
@@ -134,76 +134,69 @@ class Trainer:
 
     def step(self, far: np.ndarray, near: np.ndarray, unit: np.ndarray) -> None:
         drawn = np.minimum(np.searchsorted(self.cumulative, self.rng.random(NOISE)), UNITS - 1)
-        context = self.near[near] + self.far[far]
-        own = self.out[unit]
-        real = (context * own).sum(axis=1) + self.bias[unit, 0] - self.log_noise[unit]
-        false = context @ self.out[drawn].T + self.bias[drawn, 0] - self.log_noise[drawn]
-        up = 1 / (1 + np.exp(np.clip(real, -30, 30)))
-        down = -1 / (1 + np.exp(-np.clip(false, -30, 30)))
-        toward = up[:, None] * own + down @ self.out[drawn]
+        shift = self.bias[:, 0] - self.log_noise
+        context, own, noise = self.near[near] + self.far[far], self.out[unit], self.out[drawn]
+        with np.errstate(over="ignore"):  # an infinite exponential gives the right limit, 0
+            up = 1 / (1 + np.exp(np.einsum("ij,ij->i", context, own) + shift[unit]))[:, None]
+            down = -1 / (1 + np.exp(-(context @ noise.T + shift[drawn])))
+        toward = up * own + down @ noise
         ids = np.concatenate([unit, drawn])
-        self._update(2, self.out, ids, np.concatenate([up[:, None] * context, down.T @ context]))
-        self._update(3, self.bias, ids, np.concatenate([up, down.sum(axis=0)])[:, None])
+        self._update(2, self.out, ids, np.concatenate([up * context, down.T @ context]))
+        self._update(3, self.bias, ids, np.concatenate([up, down.sum(axis=0)[:, None]]))
         self._update(0, self.near, near, toward)
         self._update(1, self.far, far, toward)
 
-    def _update(self, which: int, table: np.ndarray, ids: np.ndarray, grads: np.ndarray) -> None:
-        ids, grads = _summed(ids, grads)
-        squares = self.squares[which]
-        squares[ids] += (grads * grads).mean(axis=1, keepdims=True)
-        table[ids] += self.rate * grads / np.sqrt(squares[ids])
+    def _update(self, which: int, table: np.ndarray, units: np.ndarray, grads: np.ndarray) -> None:
+        grads, squares = _summed(units, grads), self.squares[which]
+        squares += (grads * grads).mean(axis=1, keepdims=True)
+        table += grads * (self.rate / np.sqrt(squares))
 
     def params(self) -> np.ndarray:
         return np.hstack([self.near, self.far, self.out, self.bias])
 
 
-def train(texts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS, rate: float = 0.1) -> np.ndarray:
-    """Train on every text: one pass per round, after which the tasks' copies are averaged.
+def train(texts: DataFrame, vocabulary: Vocabulary, rate: float = RATE) -> np.ndarray:
+    """Train on every text in one pass, after which the tasks' copies are averaged.
 
     A copy counts by the number of its tokens. Returns the parameters, one row per unit.
     """
     rng = np.random.default_rng(0)
     noise = (vocabulary.unit_counts + 1) / (vocabulary.unit_counts + 1).sum()
-    params = np.hstack([rng.normal(0, 0.05, (UNITS, 3 * DIMS)), np.log(noise)[:, None]]).astype(np.float32)
+    start = np.hstack([rng.normal(0, 0.05, (UNITS, 3 * DIMS)), np.log(noise)[:, None]]).astype(np.float32)
     end = vocabulary.units[vocabulary.index[END]] if END in vocabulary.index else 0
 
-    def learn(start, pace):
-        def run(batches):
-            trainer, seen, waiting = Trainer(start, noise, 1, pace), 0, []
-            for batch in batches:
-                for text in batch["text"]:
-                    _, units = vocabulary.places(tokens(text))
-                    waiting.append(np.concatenate([[end, end], units]))
-                    seen += len(units)
-                    if sum(map(len, waiting)) < 32 * BATCH and len(waiting) < 4096:
-                        continue
+    def learn(batches):
+        trainer, seen, waiting, held = Trainer(start, noise, 1, rate), 0, [], 0
+        for batch in batches:
+            for text in batch["text"]:
+                _, units = vocabulary.places(tokens(text))
+                waiting.append(np.concatenate([[end, end], units]))
+                seen += len(units)
+                held += len(units) + 2
+                if held >= STEPS * BATCH:
                     _learn_from(trainer, waiting)
-                    waiting = []
-            if waiting:
-                _learn_from(trainer, waiting)
-            if seen:
-                yield pd.DataFrame({"unit": range(UNITS), "tokens": float(seen), "row": list(trainer.params() * seen)})
-        return run
-
-    for k in range(rounds):
-        copies = texts.select("text").mapInPandas(learn(params, rate / (1 + k)), "unit int, tokens double, row array<double>")
-        columns = [F.sum(F.col("row")[i]).alias(f"c{i}") for i in range(params.shape[1])]
-        rows = copies.groupBy("unit").agg(F.sum("tokens").alias("tokens"), *columns).toPandas().sort_values("unit")
-        if rows.empty:
-            break
-        params = (rows.iloc[:, 2:].to_numpy() / rows[["tokens"]].to_numpy()).astype(np.float32)
-    return params
+                    waiting, held = [], 0
+        if waiting:
+            _learn_from(trainer, waiting)
+        if seen:
+            yield pd.DataFrame({"unit": range(UNITS), "tokens": float(seen), "row": list(trainer.params() * seen)})
+
+    copies = texts.select("text").mapInPandas(learn, "unit int, tokens double, row array<double>")
+    columns = [F.sum(F.col("row")[i]).alias(f"c{i}") for i in range(start.shape[1])]
+    rows = copies.groupBy("unit").agg(F.sum("tokens").alias("tokens"), *columns).toPandas().sort_values("unit")
+    if rows.empty:
+        return start
+    return (rows.iloc[:, 2:].to_numpy() / rows[["tokens"]].to_numpy()).astype(np.float32)
 
 
 def _learn_from(trainer: Trainer, texts: list[np.ndarray]) -> None:
-    """Steps over the texts' positions in mixed order."""
+    """As many steps as a full block takes, over the texts' positions in mixed order."""
     units = np.concatenate(texts)
     starts = np.cumsum([0] + [len(t) for t in texts[:-1]])
     inside = np.ones(len(units), bool)
     inside[starts] = inside[starts + 1] = False
     at = trainer.rng.permutation(np.flatnonzero(inside))
-    for i in range(0, len(at), BATCH):
-        p = at[i:i + BATCH]
+    for p in np.array_split(at, min(STEPS, len(at))):
         trainer.step(units[p - 2], units[p - 1], units[p])
 
 
