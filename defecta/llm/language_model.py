@@ -27,7 +27,7 @@ from defecta.llm.common import written
 
 # The end of a text as a token; no word holds white space.
 END = b"\n"
-FREQUENT_WORDS = 150_000
+FREQUENT_WORDS = 150_000  # at most
 WORD_UNITS = 768
 CLASSES = 256
 UNITS = WORD_UNITS + CLASSES
@@ -89,7 +89,12 @@ class Vocabulary:
 
 def fit_vocabulary(counts: DataFrame) -> Vocabulary:
     """Take the frequent words and the totals from the table of all word counts."""
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+    # Counts in narrow ranges tell how far down one can go, so no task sends words in vain.
+    level = F.floor(F.log2("n") * 8)
+    sizes = counts.groupBy(level.alias("level")).count().toPandas().sort_values("level", ascending=False)
+    fitting = sizes["level"][sizes["count"].cumsum() <= FREQUENT_WORDS]
+    top = (counts.filter(level >= int(fitting.min())) if len(fitting) else counts.limit(0)).toPandas()
+    top = top.sort_values(["n", "word"], ascending=[False, True])
     words = [bytes(w) for w in top["word"]]
     # The end of a text is always a unit of its own.
     own = set(words[:WORD_UNITS - 1]) | {END}
