@@ -23,7 +23,7 @@ from defecta.llm.common import with_running_total, written
 CAPACITY = 4096
 END_ID = 1
 # Words whose ids a Python worker remembers; it starts again when they are full.
-MAX_REMEMBERED = 1_500_000
+MAX_REMEMBERED = 400_000
 RANK_BUCKETS = 256
 # Byte-level vocabularies write bytes that don't print, in their order, as the characters from 256 on.
 BYTE_LETTERS = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
