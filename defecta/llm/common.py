@@ -61,3 +61,31 @@ def with_running_total(rows: DataFrame, keys: list[str], bucket: str, order: lis
             .join(before, [*keys, bucket])
             .withColumn(name, F.col(name) + F.col("_before"))
             .drop("_before"))
+
+
+def finite(vector: Column) -> Column:
+    """Whether an array of doubles is present, not empty and without null, NaN or infinite entries."""
+    return F.coalesce(F.size(vector) > 0, F.lit(False)) & F.coalesce(F.forall(
+        vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
+
+
+def fingerprint(value: Column) -> list[Column]:
+    """Two hashes, 128 bits together, that stand for a long text or array in joins."""
+    return [F.xxhash64(value).alias("key_1"), F.xxhash64(F.lit("second"), value).alias("key_2")]
+
+
+def join_copies(rows: DataFrame, groups: DataFrame, counts: DataFrame, spread: str, parts: int = 64) -> DataFrame:
+    """Join each row to the one row of ``groups`` with its ``fingerprint``.
+
+    ``counts`` has the groups' keys and ``copies``, the number of rows in each. A group with
+    over 1/``parts`` of all rows (there are fewer than ``parts`` such groups) is joined in
+    several tasks, among which its rows are dealt by a hash of the column ``spread``.
+    """
+    keys = ["key_1", "key_2"]
+    share = max((counts.agg(F.sum("copies")).first()[0] or 0) / parts, 1)
+    large = F.broadcast(counts.filter(F.col("copies") > share)
+                        .select(*keys, F.ceil(F.col("copies") / share).cast("int").alias("_parts")))
+    split = F.coalesce("_parts", F.lit(1))
+    dealt = rows.join(large, keys, "left").withColumn("_part", F.pmod(F.xxhash64(spread), split).cast("int")).drop("_parts")
+    each = groups.join(large, keys, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), split - 1))).drop("_parts")
+    return dealt.join(each, [*keys, "_part"]).drop("_part")

@@ -7,22 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from defecta.llm import (embedding_duplicates, language_id, language_model, line_labels, packing, personal_data,
-                         shingle_join, source_mix, toxicity, web_archive)
-from defecta.llm.common import id_remainder
+from defecta.llm import (chat_windows, embedding_duplicates, language_id, language_model, line_labels, packing,
+                         personal_data, shingle_join, source_mix, token_alignment, toxicity, web_archive, whitening)
+from defecta.llm.common import id_remainder, written
 from defecta.session import work_folder
 from defecta.sources.tables import table_path
 
-TOKENIZER_FILE = "word_bpe_49k.json"
+WORD_TOKENIZER, BYTE_TOKENIZER, PIECE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def tokenizer_path() -> str:
-    """The word tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(name: str = WORD_TOKENIZER) -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,3 +103,22 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of the sources by weight takes."""
     return source_mix.taken_words(source_mix.mix_sources(_table(spark, folder, "documents"))).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All usable embeddings on the 32 components with the largest variance."""
+    white = whitening.whiten_embeddings(_table(spark, folder, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").cast("long")).select(
+        "vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Format conversations in windows, write them, and digest what is read back."""
+    windows = chat_windows.format_conversations(conversations, tokenizer_path(BYTE_TOKENIZER))
+    return chat_windows.conversation_digests(written(windows, "chat-windows"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary match in every document."""
+    return token_alignment.align_documents(_table(spark, folder, "documents"), tokenizer_path(BYTE_TOKENIZER),
+                                           tokenizer_path(PIECE_TOKENIZER))
