@@ -63,7 +63,7 @@ def fit_language_model(labelled: DataFrame, max_sample: int = MAX_SAMPLE, dims:
 
     Rows with null text or lang are left out. None without labelled rows.
     """
-    sample = labelled_sample(labelled.filter("text is not null and lang is not null"), "doc_id", max_sample)
+    sample = labelled_sample(labelled, None, "lang", max_sample)
     rows = (sample.select("lang", "text").mapInPandas(_training_rows, "lang string, ids array<int>, shares array<float>")
             .toPandas().sort_values("lang", kind="stable").reset_index(drop=True))
     if rows.empty:

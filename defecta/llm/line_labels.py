@@ -90,15 +90,15 @@ def _training_rows(batches):
         yield pd.DataFrame({"quality": batch["quality"], "lines": [r.ravel() for r in rows]})
 
 
-def fit_line_field(labelled: DataFrame, max_sample: int = MAX_SAMPLE, steps: int = 150) -> tuple[np.ndarray, np.ndarray]:
-    """Line weights and transitions, fitted on at most ``max_sample`` rows (doc_id, text, quality).
+def fit_line_field(documents: DataFrame, labels: DataFrame, max_sample: int = MAX_SAMPLE,
+                   steps: int = 150) -> tuple[np.ndarray, np.ndarray]:
+    """Line weights and transitions, fitted on at most ``max_sample`` texts that ``labels`` (doc_id, quality) rates.
 
     Gradient ascent on the labels' conditional likelihood, with the expected counts from the
     forward-backward recursion over all sampled texts at once, and a pull toward the prior
     weights. Without labelled rows the prior weights are returned.
     """
-    known = labelled.filter("text is not null and quality in (0, 1)").select("doc_id", "text", "quality")
-    rows = (labelled_sample(known, "doc_id", max_sample)
+    rows = (labelled_sample(documents, labels, "quality", max_sample, F.col("quality").isin(0, 1))
             .mapInPandas(_training_rows, "quality int, lines array<double>").toPandas())
     chains, width = [], 64
     for quality, flat in zip(rows["quality"], rows["lines"]):

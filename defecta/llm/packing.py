@@ -47,7 +47,7 @@ class WordIds(dict):
         if text.isalpha() and text.islower() and unicodedata.is_normalized("NFC", text):
             # The steps before the merges would leave lower-case letters as they are.
             ids = [t.id for t in self.tokenizer.model.tokenize(word.decode("latin-1").translate(BYTE_LETTERS))]
-        elif word[-1:] in b".," and text[:-1].isalpha():
+        elif word[-1:] in b".," and text[:-1].lower().isalpha():
             return self[word[:-1]] + self[word[-1:]]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids

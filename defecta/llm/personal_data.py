@@ -5,7 +5,7 @@ shuffle. Quick substring tests keep the costly patterns off the texts without a
 
 The patterns are written so that no part of a text is scanned twice: a run can only be
 entered at its start or where the previous match ended, and is never given back. They match
-exactly what the plain forms in ``PLAIN_PATTERNS`` match.
+exactly what the plain forms in ``PLAIN_PATTERNS`` match, but for digits too few for a card.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ PLAIN_PATTERNS = {
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9]++(?:[\x20-][0-9]++)*+",
+    "card": r"[0-9](?:[\x20-]?[0-9]){13,}+",  # shorter runs can't be a card
     "phone": PLAIN_PATTERNS["phone"],
     # Added kinds. A card here is one number of a longer run of digits and blanks.
     "card_in_run": r"(?<![0-9])(?:[0-9]{14,19}|[0-9]{4}([\x20-])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])",
@@ -42,6 +42,9 @@ CONTEXT = {
     "local_phone": "phone|tel|call|fax|mobile|telefon",
 }
 CONTEXT_CHARS = 40
+# Long texts are handled in pieces of a few thousand characters. A piece ends where no pattern can
+# match across: at a line end, or at a blank after a character that no pattern has before one.
+PIECES = r"(?s).{4000}.*?(?:[^A-Z0-9\x20().@+%_-]\x20|\n)|.+"
 # A candidate starts at its kind's score; a checksum it passes and a context word add to it.
 PRIOR = {"card": 0.3, "iban": 0.3, "secret": 0.2, "local_phone": 0.3}
 CHECKSUM_GAIN, CONTEXT_GAIN, THRESHOLD = 0.4, 0.4, 0.6
@@ -68,6 +71,12 @@ def mod97_valid(account: Column) -> Column:
     return F.aggregate(turned, F.lit(0), step) == 1
 
 
+def _running_ends(widths: Column) -> Column:
+    """The sum of a short array's entries up to each one."""
+    last = lambda done: F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0))
+    return F.aggregate(widths, F.array().cast("array<int>"), lambda done, w: F.concat(done, F.array(last(done) + w)))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as structs of start (code points from 0) and value.
 
@@ -76,8 +85,7 @@ def _matches(text: Column, pattern: str) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), lambda g: F.length(g))
     widths = F.zip_with(gaps, F.transform(found, lambda m: F.length(m)), lambda g, w: g + w)
-    ends = F.aggregate(F.slice(widths, 1, F.size(found)), F.array().cast("array<int>"),
-                       lambda done, w: F.concat(done, F.array(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)) + w)))
+    ends = _running_ends(F.slice(widths, 1, F.size(found)))
     return F.zip_with(found, ends, lambda m, e: F.struct((e - F.length(m)).alias("start"), m.alias("value")))
 
 
@@ -88,21 +96,16 @@ def _spans(kind: str, matches: Column, keep, score, basic: bool) -> Column:
         F.lit(basic).alias("basic"), score(m).cast("double").alias("score")))
 
 
-def personal_spans(text: Column) -> Column:
-    """All spans of personal data in a text, sorted by start and kind.
-
-    An array of structs: start, rank (of the kind), end (exclusive, in code points), kind,
-    basic (found by the kind's plain pattern and check alone) and score. Null and empty
-    texts have no spans. Basic spans are always kept; others need a score of ``THRESHOLD``.
-    """
+def _piece_spans(text: Column, before: Column) -> Column:
+    """Spans of one piece; ``before`` is the text that stands before it, for context words."""
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,basic:boolean,score:double>>")
     size = lambda m: F.length(_digits(m["value"]))
     sure = lambda m: F.lit(1.0)
 
     def context(kind):
         # (?s) lets the dot cross lines.
-        return lambda m: F.lower(F.substring(text, F.greatest(m["start"] - CONTEXT_CHARS + 1, F.lit(1)),
-                                             F.least(m["start"], F.lit(CONTEXT_CHARS)))).rlike(CONTEXT[kind])
+        return lambda m: F.lower(F.right(F.concat(before, F.substring(text, F.lit(1), m["start"])),
+                                         F.lit(CONTEXT_CHARS))).rlike(CONTEXT[kind])
 
     def scored(kind, checksum=None):
         def score(m):
@@ -133,7 +136,7 @@ def personal_spans(text: Column) -> Column:
     for kind, name, gate, checksum in more:
         spans = _spans(kind, _matches(text, PATTERNS[name]), lambda m: F.lit(True), scored(kind, checksum), False)
         found.append(F.when(gate, F.filter(spans, lambda s: s["score"] >= THRESHOLD)).otherwise(none))
-    return F.coalesce(F.array_sort(F.concat(*found)), none)
+    return without_repeats(F.coalesce(F.array_sort(F.concat(*found)), none))
 
 
 def without_repeats(spans: Column) -> Column:
@@ -143,6 +146,29 @@ def without_repeats(spans: Column) -> Column:
         basics, F.struct(s["rank"], s["start"], s["end"])))
 
 
+def _pieces(text: Column) -> Column:
+    """The text's pieces with their start and the end of the piece before."""
+    found = F.regexp_extract_all(text, F.lit(PIECES), F.lit(0))
+    ends = _running_ends(F.transform(found, lambda p: F.length(p)))
+    tails = F.concat(F.array(F.lit("")), F.transform(found, lambda p: F.right(p, F.lit(CONTEXT_CHARS))))
+    return F.zip_with(F.arrays_zip(found.alias("text"), ends.alias("end")), F.slice(tails, 1, F.size(found)),
+                      lambda p, before: F.struct(p["text"].alias("text"), (p["end"] - F.length(p["text"])).alias("start"),
+                                                 before.alias("before")))
+
+
+def personal_spans(text: Column) -> Column:
+    """All spans of personal data in a text, sorted by start and kind.
+
+    An array of structs: start, rank (of the kind), end (exclusive, in code points), kind,
+    basic (found by the kind's plain pattern and check alone) and score. Null and empty
+    texts have no spans. Basic spans are always kept; others need a score of ``THRESHOLD``.
+    """
+    moved = lambda s, by: F.struct((s["start"] + by).alias("start"), s["rank"].alias("rank"), (s["end"] + by).alias("end"),
+                                   s["kind"].alias("kind"), s["basic"].alias("basic"), s["score"].alias("score"))
+    return F.flatten(F.transform(_pieces(F.coalesce(text, F.lit(""))), lambda p: F.transform(
+        _piece_spans(p["text"], p["before"]), lambda s: moved(s, p["start"]))))
+
+
 def described(spans: Column) -> Column:
     """Spans as text: kind:start:end, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -150,11 +176,10 @@ def described(spans: Column) -> Column:
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """doc_id and spans of every document. Other columns are ignored; rows stay as they are."""
-    return documents.select("doc_id", without_repeats(personal_spans(F.coalesce("text", F.lit("")))).alias("spans"))
+    return documents.select("doc_id", personal_spans(F.col("text")).alias("spans"))
 
 
-def masked(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by its kind in brackets; overlapping spans become one."""
+def _masked_piece(text: Column, spans: Column) -> Column:
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     step = lambda a, s: F.struct(
         F.greatest(a["at"], s["end"]).alias("at"),
@@ -163,3 +188,9 @@ def masked(text: Column, spans: Column) -> Column:
         ).alias("out"))
     return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
         spans, start, step, lambda a: F.concat(a["out"], F.substr(text, a["at"] + 1))))
+
+
+def redacted(text: Column) -> Column:
+    """The text with every span replaced by its kind in brackets; overlapping spans become one. Null stays null."""
+    return F.when(text.isNotNull(), F.array_join(F.transform(
+        _pieces(text), lambda p: _masked_piece(p["text"], _piece_spans(p["text"], p["before"]))), ""))

@@ -56,21 +56,24 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, rules and the line-label verdict for every text."""
     documents = _table(spark, folder, "documents")
-    verdict = line_labels.line_quality(F.col("text"), fitted_line_field(documents, _table(spark, folder, "labels")))
+    field = line_labels.fit_line_field(documents, _table(spark, folder, "labels"))
+    verdict = line_labels.line_quality(F.col("text"), field)
     return documents.select("doc_id", verdict.alias("v")).select(
         "doc_id", "v.n_words", "v.word_chars", "v.n_symbols", "v.n_dup_lines", "v.n_repeat_words", "v.base_failed",
         "v.kept", "v.content_share")
 
 
 def fitted_line_field(documents: DataFrame, labels: DataFrame):
-    return line_labels.fit_line_field(documents.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id"))
+    """Line weights and transitions fitted on the rated documents."""
+    return line_labels.fit_line_field(documents, labels)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page to web archives and read all records back."""
     archives = work_folder(spark, "archives")
-    directory = web_archive.write_archives(_table(spark, folder, "pages"), archives)
-    return web_archive.read_archives(directory, archives).select(
+    pages = _table(spark, folder, "pages")
+    directory = web_archive.write_archives(pages, archives)
+    return web_archive.read_pages(pages, directory, archives).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
@@ -93,8 +96,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every text, learning from four fifths of the labels."""
     documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     held_out = id_remainder(F.col("doc_id"), 5) == 0
-    known = documents.select("doc_id", "text").join(labels.select("doc_id", "toxic").filter(~held_out), "doc_id")
-    score = toxicity.toxicity_score(F.col("text"), toxicity.fit_toxicity_model(known))
+    score = toxicity.toxicity_score(F.col("text"), toxicity.fit_toxicity_model(documents, labels.filter(~held_out)))
     return documents.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -113,13 +113,14 @@ def _links(rows: pd.DataFrame, min_percent: int) -> np.ndarray:
     bound = np.zeros((len(sets), len(starts)), np.float32)
     for present in parts():
         bound += present @ np.maximum.reduceat(present, starts, axis=0).T
-    open_ = 100 * bound >= min_percent * sizes[:, None]
+    open_ = 100 * bound.astype(float) >= min_percent * sizes[:, None]
     overlap = np.zeros((len(sets), len(sets)), np.float32)
     for present in parts():
         for k, start in enumerate(starts):
             queries = np.flatnonzero(open_[:, k])
             if len(queries):
                 overlap[queries, start:start + UNION_SIZE] += present[queries] @ present[start:start + UNION_SIZE].T
+    overlap = overlap.astype(float)
     linked = 100 * overlap >= min_percent * (sizes[:, None] + sizes - overlap)
     np.fill_diagonal(linked, False)
     return linked | linked.T

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from defecta.llm.common import with_running_total, word_count, written
+from defecta.llm.common import small_side, with_running_total, word_count, written
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
@@ -102,11 +102,12 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_re
         .withColumn("row_id", F.monotonically_increasing_id()), "sized")
     targets = written(source_targets(sized, weights, max_repeats), "targets")
     schedule = written(slot_schedule(targets, slots), "schedule")
-    per_source = targets.join(schedule.groupBy("source_key").agg(F.count("*").alias("blocks")), "source_key", "left")
+    per_source = written(targets.join(schedule.groupBy("source_key").agg(F.count("*").alias("blocks")), "source_key", "left"),
+                         "per-source")
 
     placed = (with_running_total(sized, ["source_key"], "bucket", ["shuffled", "doc_id", "size", "row_id"],
                                  "size", "start")
-              .join(per_source, "source_key"))
+              .join(small_side(per_source), "source_key"))
     # Position p of the source's endless stream lies in block floor(p * blocks / wanted), in whole numbers.
     wanted, blocks = F.floor("target"), F.coalesce("blocks", F.lit(0))
     repeats = F.filter(F.sequence(F.lit(0), F.lit(max_repeats - 1)),
@@ -119,7 +120,7 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_re
                   F.expr("first * blocks div wanted"), F.expr("last * blocks div wanted"))))))
     begin = F.greatest(F.col("first"), F.expr("(rank * wanted + blocks - 1) div blocks"))
     end = F.least(F.col("last") + 1, F.expr("((rank + 1) * wanted + blocks - 1) div blocks"))
-    return (pieces.join(schedule, ["source_key", "rank"], "left")
+    return (pieces.join(small_side(schedule), ["source_key", "rank"], "left")
             .select("doc_id", "row_id", "size", "source_size", "target", "slot", "repeat",
                     F.when(F.col("slot").isNotNull(), end - begin).otherwise(0).cast("long").alias("words"),
                     (begin - F.col("first")).alias("words_before")))
@@ -142,6 +143,7 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     times = (mix_sources(documents, **options).filter("words > 0 and words_before = 0")
              .groupBy("doc_id", "row_id").agg(F.count("*").alias("_times"))
              .groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.max("_times").alias("_times")))
-    return (documents.join(times, documents["doc_id"].eqNullSafe(times["_mixed_id"]))
+    whole = documents.select(F.struct("*").alias("_row"))  # whatever its columns are called
+    return (whole.join(times, F.col("_row")["doc_id"].eqNullSafe(F.col("_mixed_id")))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int"))))
-            .select(*[documents[c] for c in documents.columns]))
+            .select("_row.*"))

@@ -58,13 +58,12 @@ def _word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return ids[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
 
 
-def fit_toxicity_model(labelled: DataFrame, max_sample: int = MAX_SAMPLE) -> ToxicityModel | None:
-    """Fit on at most ``max_sample`` rows of each class of ``labelled`` (doc_id, text, toxic).
+def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_sample: int = MAX_SAMPLE) -> ToxicityModel | None:
+    """Fit on at most ``max_sample`` texts of each class in ``labels`` (doc_id, toxic).
 
-    Rows with null or empty text or null label are left out. None unless both classes occur.
+    Null and empty texts and null labels are left out. None unless both classes occur.
     """
-    known = labelled.filter("text is not null and toxic in (0, 1)").select("doc_id", "text", "toxic")
-    rows = pd.concat([labelled_sample(known.filter(F.col("toxic") == c), "doc_id", max_sample)
+    rows = pd.concat([labelled_sample(documents, labels, "toxic", max_sample, F.col("toxic") == c)
                       .mapInPandas(_training_rows, "doc_id long, toxic int, words array<binary>").toPandas()
                       for c in (0, 1)])
     rows = rows[rows["words"].map(len) > 0].sort_values("doc_id", kind="stable")

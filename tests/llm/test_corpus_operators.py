@@ -1,7 +1,9 @@
 """Corpus operators on small made-up rows, next to brute-force versions, round trips and held-out rows."""
 
+import hashlib
 import itertools
 import os
+import re
 import zlib
 
 import numpy as np
@@ -33,12 +35,12 @@ def test_every_operator_takes_an_empty_table(spark, scratch):
     assert shingle_join.join_similar(none).count() == 0
     assert language_model.score_documents(none, F.lit(True)).count() == 0
     assert language_id.fit_language_model(none) is None
-    assert toxicity.fit_toxicity_model(none.withColumn("toxic", F.lit(1))) is None
-    assert (line_labels.fit_line_field(none.withColumn("quality", F.lit(1)))[0] == line_labels.PRIOR_WEIGHTS).all()
+    assert toxicity.fit_toxicity_model(none, none.withColumn("toxic", F.lit(1))) is None
+    assert (line_labels.fit_line_field(none, none.withColumn("quality", F.lit(1)))[0] == line_labels.PRIOR_WEIGHTS).all()
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert embedding_duplicates.link_embeddings(vectors).count() == 0
     pages = spark.createDataFrame([], "page_id long, url string, html string")
-    assert web_archive.read_archives(web_archive.write_archives(pages, scratch), scratch).count() == 0
+    assert web_archive.read_pages(pages, web_archive.write_archives(pages, scratch), scratch).count() == 0
 
 
 def test_components_equal_a_search(spark):
@@ -109,17 +111,37 @@ def test_fullest_combination_equals_all_subsets():
         assert sum(n * k for n, k in chosen.items()) == best
 
 
-def test_archives_round_trip(spark, scratch):
+@pytest.mark.parametrize("block", [1, 2, web_archive.BLOCK_CAPTURES])
+def test_archives_round_trip(spark, scratch, monkeypatch, block):
+    monkeypatch.setattr(web_archive, "BLOCK_CAPTURES", block)
     long = "<p>é</p>" * 300
     rows = [(1, "http://a.example.org/x?q=1", long), (2, "http://b.example.org/", long), (3, None, None), (4, "http://[bad", "\r\n\r\nx"),
-            (5, "http://a.example.org/x?q=1", "short"), (6, "http://c.org", "short")]
-    directory = web_archive.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch, 2)
-    got = {r.page_id: r for r in web_archive.read_archives(directory, scratch).collect()}
-    assert {i: r.record_type for i, r in got.items()} == {i: "revisit" if i == 1 else "response" for i in range(1, 7)}
+            (5, "http://a.example.org/x?q=1", "short"), (6, "http://c.org", "short"), (6, "http://c.org", "short"),
+            *[(i, "http://hot.org/", f"page {i}") for i in range(10, 25)]]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    archives = web_archive.write_archives(pages, scratch, 3)
+    found = web_archive.read_pages(pages, archives, scratch).collect()
+    assert sorted(r.page_id for r in found) == sorted(r[0] for r in rows)
+    got = {r.page_id: r for r in found}
+    assert {i for i, r in got.items() if r.record_type == "revisit"} == {1}
     assert got[1].refers_to == 2 and got[1].payload_bytes == len(long.encode())
     assert all(got[i].html == (html or "") for i, _, html in rows if i != 1)
-    found = web_archive.look_up(directory, scratch, "http://a.example.org/x?q=1")
-    assert [r["warc-record-id"] for r in found] == ["<urn:page:1>", "<urn:page:5>"]
+    ids = lambda url: [r["warc-record-id"] for r in web_archive.look_up(archives, scratch, url)]
+    assert ids("http://a.example.org/x?q=1") == ["<urn:page:1>", "<urn:page:5>"]
+    assert ids("http://hot.org/") == [f"<urn:page:{i}>" for i in range(10, 25)]
+    assert ids("http://absent.org/") == []
+
+
+def test_record_types_equal_brute_force(spark, scratch):
+    rng = np.random.default_rng(2)
+    rows = [(int(i), f"http://{h}.org/", "ab"[k] * n) for i, h, k, n in zip(
+        rng.permutation(120), rng.choice(list("xyz"), 120), rng.integers(0, 2, 120), rng.choice([999, 1000, 1001], 120))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    archives = web_archive.write_archives(pages, scratch)
+    got = {r.page_id: (r.refers_to, r.payload_bytes, r.payload_digest) for r in web_archive.read_pages(pages, archives, scratch).collect()}
+    for i, _, html in rows:
+        last = max(j for j, _, other in rows if other == html)
+        assert got[i] == (last if len(html) >= 1000 and i != last else None, len(html), hashlib.sha1(html.encode()).hexdigest())
 
 
 def test_personal_data_spans_and_mask(spark):
@@ -127,13 +149,50 @@ def test_personal_data_spans_and_mask(spark):
     text = "é a.b@mail.example.com 10.0.0.1 999.1.1.1 4539578763621486 +1 (017) 555-7713 IBAN GB82 WEST 1234 5698 7654 32."
     spans = personal_data.personal_spans(F.col("text"))
     rows = documents(spark, [text, None, ""]).select(personal_data.described(spans).alias("s"),
-                                                     personal_data.masked(F.col("text"), spans).alias("m")).collect()
+                                                     personal_data.redacted(F.col("text")).alias("m")).collect()
     for part in ("email:2:22", "ip:23:31", "card:42:58", "phone:59:76", "iban:82:109"):
         assert part in rows[0].s.split(",")
     assert rows[0].m == "é [EMAIL] [IP] 999.1.1.1 [CARD] [PHONE] IBAN [IBAN]."
     assert [r.s for r in rows[1:]] == ["", ""] and [r.m for r in rows[1:]] == [None, ""]
 
 
+def luhn(digits):
+    twice = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return sum(d - 9 * (d > 9) for d in twice) % 10 == 0
+
+
+def plain_spans(text):
+    """The basic kinds by their plain patterns and checks."""
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    keep = {"email": lambda m: True, "ip": lambda m: all(int(p) <= 255 for p in m.split(".")),
+            "card": lambda m: 14 <= len(digits(m)) <= 19 and luhn(digits(m)), "phone": lambda m: 10 <= len(digits(m)) <= 15}
+    found = [(m.start(), k, m.end(), kind) for k, (kind, pattern) in enumerate(personal_data.PLAIN_PATTERNS.items())
+             for m in re.finditer(pattern, text) if keep[kind](m[0])]
+    return ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(found))
+
+
+def test_basic_spans_equal_plain_patterns_also_in_long_texts(spark):
+    rng = np.random.default_rng(8)
+    pieces = ["a@b.c", "4539578763621486", "4539 5787 6362 1486", "10.0.0.1", "1.2.3.4.5.6.7.8", "+1 (017) 555-7713", "+", "@", ".", " ", "  ", "-",
+              "7", "12345678901234", "x", "Ж ", "word ", "\n", "A1 B2 ", "é", "(", ")", "_%", "300.1.1.1", "٣"]
+    texts = ["".join(rng.choice(pieces, rng.integers(1, 40))) for _ in range(400)]
+    texts += ["".join(rng.choice(pieces, 3000)) for _ in range(6)] + ["4 " * 9000, "a@b.c " * 4000, "x" * 30_000]
+    basic = F.filter(personal_data.personal_spans(F.col("text")), lambda s: s["basic"])
+    found = documents(spark, texts).select("doc_id", personal_data.described(basic)).collect()
+    assert [s for _, s in sorted(map(tuple, found))] == [plain_spans(t) for t in texts]
+
+
+def test_ids_of_words_equal_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    rng = np.random.default_rng(9)
+    letters = list("abzIİıßçÉé") + ["\u0301", "\u0307", "ﬁ", "漢", ".", ",", "'", "1", "-", "Σ", "ς", "<|", "🎉"]
+    words = ["TARİHİ.", "İ,", "i̇.", "ǅ.", "the.", "THE,", *("".join(rng.choice(letters, rng.integers(1, 7))) for _ in range(6000))]
+    ids, plain = packing.WordIds(tokenizer()), Tokenizer.from_file(tokenizer())
+    for word in words:
+        assert np.frombuffer(ids.of_text(word), "<u4").tolist() == plain.encode(word, add_special_tokens=False).ids, word
+
+
 def test_mix_reaches_targets_and_repeats_at_most_three_times(spark):
     texts = ["w " * (i % 17) for i in range(400)] + [None]
     sources = ["a" if i % 20 == 0 else "b" if i % 3 else None for i in range(401)]
@@ -173,7 +232,7 @@ def test_models_on_held_out_texts(spark):
         texts.append(" ".join([*rng.choice(words[lang], 30), *([f"zworpq{i}"] if toxic[-1] else [])]))
     rows = documents(spark, texts, lang=langs).withColumn("toxic", F.element_at(F.array(*map(F.lit, toxic)), F.col("doc_id").cast("int") + 1))
     train, test = rows.filter("doc_id < 160"), rows.filter("doc_id >= 160")
-    language, insult = language_id.fit_language_model(train), toxicity.fit_toxicity_model(train)
+    language, insult = language_id.fit_language_model(train), toxicity.fit_toxicity_model(train, train)
     found = test.select("lang", "toxic", language_id.predict_language(F.col("text"), language)["lang"].alias("l"),
                         toxicity.toxicity_score(F.col("text"), insult).alias("t")).collect()
     assert all(r.lang == r.l and r.toxic == (r.t >= 0.5) for r in found)
