@@ -10,6 +10,9 @@ exactly what the plain forms in ``PLAIN_PATTERNS`` match, but for digits too few
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +74,11 @@ def mod97_valid(account: Column) -> Column:
     return F.aggregate(turned, F.lit(0), step) == 1
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, computing the value once however often it is used, also inside lambda functions."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _running_ends(widths: Column) -> Column:
     """The sum of a short array's entries up to each one."""
     last = lambda done: F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0))
@@ -82,11 +90,12 @@ def _matches(text: Column, pattern: str) -> Column:
 
     The text between matches gives the positions that regular expressions in SQL don't report.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.transform(F.split(text, pattern, -1), lambda g: F.length(g))
-    widths = F.zip_with(gaps, F.transform(found, lambda m: F.length(m)), lambda g, w: g + w)
-    ends = _running_ends(F.slice(widths, 1, F.size(found)))
-    return F.zip_with(found, ends, lambda m, e: F.struct((e - F.length(m)).alias("start"), m.alias("value")))
+    def placed(found):
+        widths = F.zip_with(F.split(text, pattern, -1), found, lambda gap, m: F.length(gap) + F.length(m))
+        return F.zip_with(found, _running_ends(F.slice(widths, 1, F.size(found))),
+                          lambda m, e: F.struct((e - F.length(m)).alias("start"), m.alias("value")))
+
+    return _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
 
 
 def _spans(kind: str, matches: Column, keep, score, basic: bool) -> Column:
@@ -96,9 +105,25 @@ def _spans(kind: str, matches: Column, keep, score, basic: bool) -> Column:
         F.lit(basic).alias("basic"), score(m).cast("double").alias("score")))
 
 
+def _hints(text: Column) -> dict[str, Column]:
+    """Quick tests, for each pattern, of whether a text can have a match."""
+    digits = text.rlike(r"[0-9](?:[\x20-]?[0-9]){13}")
+    return {"email": text.contains("@"), "phone": text.contains("+"), "ip": text.rlike(r"[0-9]\.[0-9]"), "card": digits,
+            "card_in_run": digits, "iban": text.rlike(r"[A-Z]{2}[0-9]{2}"), "local_phone": text.rlike(r"[0-9]{3}[.-][0-9]{4}"),
+            "secret": F.lower(text).rlike(CONTEXT["secret"])}
+
+
+def _any_hint(text: Column) -> Column:
+    return F.coalesce(functools.reduce(operator.or_, _hints(text).values()), F.lit(False))
+
+
+def _no_spans() -> Column:
+    return F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,basic:boolean,score:double>>")
+
+
 def _piece_spans(text: Column, before: Column) -> Column:
     """Spans of one piece; ``before`` is the text that stands before it, for context words."""
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,basic:boolean,score:double>>")
+    none, hints = _no_spans(), _hints(text)
     size = lambda m: F.length(_digits(m["value"]))
     sure = lambda m: F.lit(1.0)
 
@@ -115,45 +140,43 @@ def _piece_spans(text: Column, before: Column) -> Column:
             return F.least(F.lit(PRIOR[kind]) + gain, F.lit(1.0))
         return score
 
-    enough_digits = text.rlike(r"[0-9](?:[\x20-]?[0-9]){13}")
     basic = {
-        "email": (text.contains("@"), lambda m: F.lit(True)),
-        "ip": (text.rlike(r"[0-9]\.[0-9]"), lambda m: F.forall(
+        "email": lambda m: F.lit(True),
+        "ip": lambda m: F.forall(
             F.split(m["value"], r"\."), lambda p: F.length(F.regexp_replace(p, "^0+", "")) <= 3)
             & F.forall(F.split(m["value"], r"\."), lambda p: F.coalesce(
-                F.right(p, F.lit(9)).cast("int"), F.lit(0)) <= 255)),
-        "card": (enough_digits, lambda m: size(m).between(14, 19) & luhn_valid(m["value"])),
-        "phone": (text.contains("+"), lambda m: size(m).between(10, 15)),
+                F.right(p, F.lit(9)).cast("int"), F.lit(0)) <= 255),
+        "card": lambda m: size(m).between(14, 19) & luhn_valid(m["value"]),
+        "phone": lambda m: size(m).between(10, 15),
     }
-    found = [F.when(gate, _spans(kind, _matches(text, PATTERNS[kind]), keep, sure, True)).otherwise(none)
-             for kind, (gate, keep) in basic.items()]
-    more = [
-        ("card", "card_in_run", enough_digits, luhn_valid),
-        ("iban", "iban", text.rlike(r"[A-Z]{2}[0-9]{2}"), mod97_valid),
-        ("secret", "secret", F.lower(text).rlike(CONTEXT["secret"]), None),
-        ("local_phone", "local_phone", text.rlike(r"[0-9]{3}[.-][0-9]{4}"), None),
-    ]
-    for kind, name, gate, checksum in more:
+    found = [F.when(hints[kind], _spans(kind, _matches(text, PATTERNS[kind]), keep, sure, True)).otherwise(none)
+             for kind, keep in basic.items()]
+    more = [("card", "card_in_run", luhn_valid), ("iban", "iban", mod97_valid), ("secret", "secret", None),
+            ("local_phone", "local_phone", None)]
+    for kind, name, checksum in more:
         spans = _spans(kind, _matches(text, PATTERNS[name]), lambda m: F.lit(True), scored(kind, checksum), False)
-        found.append(F.when(gate, F.filter(spans, lambda s: s["score"] >= THRESHOLD)).otherwise(none))
+        found.append(F.when(hints[name], F.filter(spans, lambda s: s["score"] >= THRESHOLD)).otherwise(none))
     return without_repeats(F.coalesce(F.array_sort(F.concat(*found)), none))
 
 
 def without_repeats(spans: Column) -> Column:
     """Drop added spans that repeat a basic span of the same kind and place."""
-    basics = F.transform(F.filter(spans, lambda s: s["basic"]), lambda s: F.struct(s["rank"], s["start"], s["end"]))
-    return F.filter(spans, lambda s: s["basic"] | ~F.array_contains(
-        basics, F.struct(s["rank"], s["start"], s["end"])))
+    place = lambda s: F.struct(s["rank"], s["start"], s["end"])
+    return _once(spans, lambda found: _once(
+        F.transform(F.filter(found, lambda s: s["basic"]), place),
+        lambda basics: F.filter(found, lambda s: s["basic"] | ~F.array_contains(basics, place(s)))))
 
 
 def _pieces(text: Column) -> Column:
     """The text's pieces with their start and the end of the piece before."""
-    found = F.regexp_extract_all(text, F.lit(PIECES), F.lit(0))
-    ends = _running_ends(F.transform(found, lambda p: F.length(p)))
-    tails = F.concat(F.array(F.lit("")), F.transform(found, lambda p: F.right(p, F.lit(CONTEXT_CHARS))))
-    return F.zip_with(F.arrays_zip(found.alias("text"), ends.alias("end")), F.slice(tails, 1, F.size(found)),
-                      lambda p, before: F.struct(p["text"].alias("text"), (p["end"] - F.length(p["text"])).alias("start"),
-                                                 before.alias("before")))
+    def placed(found):
+        tails = F.concat(F.array(F.lit("")), F.transform(found, lambda p: F.right(p, F.lit(CONTEXT_CHARS))))
+        ends = _running_ends(F.transform(found, lambda p: F.length(p)))
+        return F.transform(F.arrays_zip(found.alias("text"), ends.alias("end"), F.slice(tails, 1, F.size(found)).alias("before")),
+                           lambda p: F.struct(p["text"].alias("text"), (p["end"] - F.length(p["text"])).alias("start"),
+                                              p["before"].alias("before")))
+
+    return _once(F.regexp_extract_all(text, F.lit(PIECES), F.lit(0)), placed)
 
 
 def personal_spans(text: Column) -> Column:
@@ -165,8 +188,8 @@ def personal_spans(text: Column) -> Column:
     """
     moved = lambda s, by: F.struct((s["start"] + by).alias("start"), s["rank"].alias("rank"), (s["end"] + by).alias("end"),
                                    s["kind"].alias("kind"), s["basic"].alias("basic"), s["score"].alias("score"))
-    return F.flatten(F.transform(_pieces(F.coalesce(text, F.lit(""))), lambda p: F.transform(
-        _piece_spans(p["text"], p["before"]), lambda s: moved(s, p["start"]))))
+    return F.when(_any_hint(text), F.flatten(F.transform(_pieces(text), lambda p: F.transform(
+        _piece_spans(p["text"], p["before"]), lambda s: moved(s, p["start"]))))).otherwise(_no_spans())
 
 
 def described(spans: Column) -> Column:
@@ -186,11 +209,11 @@ def _masked_piece(text: Column, spans: Column) -> Column:
         F.when(s["start"] < a["at"], a["out"]).otherwise(F.concat(
             a["out"], F.substr(text, a["at"] + 1, s["start"] - a["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))
         ).alias("out"))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-        spans, start, step, lambda a: F.concat(a["out"], F.substr(text, a["at"] + 1))))
+    return _once(spans, lambda found: F.when(F.size(found) == 0, text).otherwise(F.aggregate(
+        found, start, step, lambda a: F.concat(a["out"], F.substr(text, a["at"] + 1)))))
 
 
 def redacted(text: Column) -> Column:
     """The text with every span replaced by its kind in brackets; overlapping spans become one. Null stays null."""
-    return F.when(text.isNotNull(), F.array_join(F.transform(
-        _pieces(text), lambda p: _masked_piece(p["text"], _piece_spans(p["text"], p["before"]))), ""))
+    return F.when(_any_hint(text), F.array_join(F.transform(
+        _pieces(text), lambda p: _masked_piece(p["text"], _piece_spans(p["text"], p["before"]))), "")).otherwise(text)
