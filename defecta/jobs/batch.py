@@ -7,13 +7,15 @@ and returns a lazy DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from defecta import schemas
 from defecta.config import AS_WRITTEN_CONFIG, DEFAULT_CONFIG, MartConfig
 from defecta.jobs.defaults import AS_OF_DATE, AS_OF_TS, RUN_DATE, SPAN_END, SPAN_START
-from defecta.plans import forecast, mart, prices, quality, reports, stock
-from defecta.sources.tables import load_tables
+from defecta.plans import forecast, mart, prices, quality, reports, stock, supply
+from defecta.sources.tables import load_tables, table_path, table_scan
 
 
 # Mart and its stages, for the refresh window of a run date.
@@ -77,37 +79,41 @@ def shortage_mart_as_written(spark: SparkSession, folder: str, run_date: dt.date
 # Mart reports over the whole span.
 
 def span_mart(spark: SparkSession, folder: str, start: dt.date = SPAN_START, end: dt.date = SPAN_END,
-              cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The mart rows of every day of the span, as a backfill leaves them."""
-    return mart.shortage_mart(load_tables(spark, folder), start, end, cfg)
+              cfg: MartConfig = DEFAULT_CONFIG, columns: Sequence[str] = mart.MART_COLUMNS) -> DataFrame:
+    """The mart rows of every day of the span, as a backfill leaves them, or some of their columns."""
+    return mart.shortage_mart(load_tables(spark, folder), start, end, cfg, columns=columns)
+
+
+# What the reports without prices read of the mart.
+UNPRICED = [c for c in mart.MART_COLUMNS if not c.startswith("price_")]
 
 
 def shortage_rate_by_concern(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.shortage_rate_by_concern(span_mart(spark, folder))
+    return reports.shortage_rate_by_concern(span_mart(spark, folder, columns=UNPRICED))
 
 
 def buffer_fill_weekly(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.buffer_fill_weekly(span_mart(spark, folder))
+    return reports.buffer_fill_weekly(span_mart(spark, folder, columns=UNPRICED))
 
 
 def concern_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.concern_rollup(span_mart(spark, folder))
+    return reports.concern_rollup(span_mart(spark, folder, columns=UNPRICED))
 
 
 def shortage_streaks(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.shortage_streaks(span_mart(spark, folder))
+    return reports.shortage_streaks(span_mart(spark, folder, columns=UNPRICED))
 
 
 def newly_short_items(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.newly_short_items(span_mart(spark, folder))
+    return reports.newly_short_items(span_mart(spark, folder, columns=UNPRICED))
 
 
 def listed_vs_computed(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.listed_vs_computed(span_mart(spark, folder))
+    return reports.listed_vs_computed(span_mart(spark, folder, columns=UNPRICED))
 
 
 def top_short_groups(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_short_groups(span_mart(spark, folder))
+    return reports.top_short_groups(span_mart(spark, folder, columns=UNPRICED))
 
 
 def mart_day_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,6 +225,34 @@ def buffer_history_intervals(spark: SparkSession, folder: str, cfg: MartConfig =
     return reports.buffer_history_intervals(load_tables(spark, folder).buffers, cfg)
 
 
+# Supply.
+
+def _movements(spark: SparkSession, folder: str) -> DataFrame:
+    return table_scan(spark, table_path(folder, "stock_movements"), schemas.STOCK_MOVEMENTS)
+
+
+def replenishment_plan(spark: SparkSession, folder: str, day: dt.date = AS_OF_DATE) -> DataFrame:
+    return supply.replenishment_plan(load_tables(spark, folder), day)
+
+
+def shortage_causes(spark: SparkSession, folder: str) -> DataFrame:
+    return supply.shortage_causes(load_tables(spark, folder), SPAN_START, SPAN_END)
+
+
+def lost_outflow(spark: SparkSession, folder: str) -> DataFrame:
+    return supply.lost_outflow(load_tables(spark, folder), _movements(spark, folder), SPAN_START, SPAN_END)
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The coming week, and the past one as a test of the forecast."""
+    past, coming = SPAN_END - dt.timedelta(days=7), SPAN_END
+    return supply.demand_forecast(load_tables(spark, folder), _movements(spark, folder), [past, coming], past)
+
+
+def price_change_cost(spark: SparkSession, folder: str) -> DataFrame:
+    return supply.price_change_cost(load_tables(spark, folder), _movements(spark, folder), SPAN_START, SPAN_END)
+
+
 # Forecast.
 
 def shortage_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,6 +261,6 @@ def shortage_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Both stock rules over the span, compared per day and management class."""
-    intended = span_mart(spark, folder)
-    literal = span_mart(spark, folder, cfg=AS_WRITTEN_CONFIG)
+    intended = span_mart(spark, folder, columns=UNPRICED)
+    literal = span_mart(spark, folder, cfg=AS_WRITTEN_CONFIG, columns=UNPRICED)
     return reports.rule_reconciliation(intended, literal)

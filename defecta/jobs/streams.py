@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from defecta.config import DEFAULT_CONFIG, MartConfig
+from defecta.jobs.defaults import SPAN_END, SPAN_START
 from defecta.session import work_folder
 from defecta.sources.tables import load_tables
 from defecta.streaming import prices as price_streams
@@ -25,7 +26,7 @@ def shortage_stream(spark: SparkSession, folder: str, cfg: MartConfig = DEFAULT_
     root = work_folder(spark, "shortage-stream")
     return stock_streams.shortage_stream(spark, load_tables(spark, folder), folder,
                                          f"{root}/location_stock", f"{root}/shortage_mart",
-                                         f"{root}/checkpoint", cfg, file_glob="stock_snapshots.parquet")
+                                         f"{root}/checkpoint", SPAN_START, SPAN_END, cfg, file_glob="stock_snapshots.parquet")
 
 
 def price_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,17 @@ def scope_join(fact: DataFrame, products: DataFrame, key: str = "group_code") ->
     return fact.join(products, key, "inner")
 
 
+def only_groups(fact: DataFrame, groups: DataFrame, key: str = "group_code", max_bytes: int = 32 << 20) -> DataFrame:
+    """Drop facts of other groups before they are aggregated, if the groups are few enough to broadcast.
+
+    Spark's estimate of the groups' size decides. Larger sides leave the facts as they are, since
+    a shuffle of all facts would cost more than it saves; the later join drops the rest.
+    """
+    wanted = groups.select(key).distinct()
+    size = int(wanted._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return fact.join(F.broadcast(wanted), key, "left_semi") if size <= max_bytes else fact
+
+
 def attach_stock(buffers: DataFrame, stock: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left equi-join keeping buffers that have no stock row."""
     return buffers.join(stock, list(keys), "left")

@@ -10,7 +10,7 @@ A failed load raises before the ledger or the mart change.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from defecta.operators import filters
 from defecta.plans import mart
 from defecta.session import work_folder
 from defecta.sources import landing, sinks
-from defecta.sources.tables import SourceTables
+from defecta.sources.tables import SourceTables, named_tables
 from defecta.sources.xlsx import xlsx_scan
 
 QTY = T.DecimalType(18, 4)
@@ -213,6 +213,19 @@ def daily_run(spark: SparkSession, tables: SourceTables, files: DataFrame, paths
     return spark.createDataFrame([(run_ts.date(), loaded.path, loaded.rows, mart_rows)], DAILY_RUN)
 
 
+def deployed_runs(spark: SparkSession, database: str, folder: str, paths: RunPaths, run_times: list[dt.datetime],
+                  cfg: MartConfig = DEFAULT_CONFIG) -> list[DataFrame]:
+    """Daily runs over catalog tables and a real drop folder, given by their names alone.
+
+    Source tables, the folder's listing and the tables that carry over are opened anew for each
+    run, as separate runs would. ``paths`` may hold catalog names. Returns the runs' summaries; a failed load ends
+    the series before its refresh.
+    """
+    cfg = replace(cfg, landing_folder=folder)
+    return [daily_run(spark, named_tables(spark, database), landing.landing_scan(spark, folder), paths, run_ts, cfg)
+            for run_ts in run_times]
+
+
 def price_backlog_drain(spark: SparkSession, files: DataFrame, paths: RunPaths,
                         first_run_ts: dt.datetime, cfg: MartConfig = DEFAULT_CONFIG) -> list[LoadResult]:
     """Daily loads from ``first_run_ts`` on, one day apart, until nothing is pending.

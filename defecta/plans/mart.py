@@ -19,6 +19,7 @@ per-item rows themselves are returned.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,20 +75,23 @@ def classify_buffer(df: DataFrame, cfg: MartConfig = DEFAULT_CONFIG) -> DataFram
     )
 
 
-def location_stock(snapshots: DataFrame, start: dt.date | None, end: dt.date | None,
-                   cfg: MartConfig = DEFAULT_CONFIG, scoped: bool = True) -> DataFrame:
+def location_stock(snapshots: DataFrame, start: dt.date | None, end: dt.date | None, cfg: MartConfig = DEFAULT_CONFIG,
+                   scoped: bool = True, products: DataFrame | None = None) -> DataFrame:
     """Evening and morning available stock per location and day, in one pass.
 
     ``evening_rows`` / ``morning_rows`` count the snapshots of each half, so a
     half with only NULL quantities still exists. With ``scoped`` only the
     mart's storages and goods groups are kept; without a window every day is.
+    Other groups than those of ``products`` may be left out.
     """
     df = snapshots if start is None else filters.date_range(snapshots, "snapshot_ts", start, end)
     if scoped:
         df = filters.stock_scope_filter(df, cfg.storages, cfg.goods_groups)
-    evening = C.is_evening(F.col("snapshot_ts"), cfg)
+    if products is not None:
+        df = joins.only_groups(df, products)
+    evening = F.col("is_evening")
     avail = C.available_quantity(F.col("amount"), F.col("reserve"))
-    return (df.withColumn("ddate", F.to_date("snapshot_ts"))
+    return (filters.cutoff_split(df, "snapshot_ts", cfg.evening_hour).withColumn("ddate", F.to_date("snapshot_ts"))
             .groupBy(*LOCATION)
             .agg(F.sum(F.when(evening, avail)).cast(QTY).alias("evening_available"),
                  F.count(F.when(evening, 1)).alias("evening_rows"),
@@ -112,7 +116,7 @@ def _pairing_factor():
 def half_day_stock(snapshots: DataFrame, products: DataFrame, start: dt.date, end: dt.date,
                    cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
     """Available stock summed per half-day, location and own-brand item."""
-    loc = location_stock(snapshots, start, end, cfg)
+    loc = location_stock(snapshots, start, end, cfg, products=products)
     halves = loc.select(*LOCATION, F.inline(F.array(
         F.struct(F.lit("evening").alias("half"), F.col("evening_available").alias("available"),
                  F.col("evening_rows").alias("rows")),
@@ -131,7 +135,7 @@ def daily_stock(snapshots: DataFrame, products: DataFrame, start: dt.date, end:
     Keeps the source's pairing: where both halves exist, each evening item
     row pairs with each morning item row, giving k copies per item.
     """
-    loc = location_stock(snapshots, start, end, cfg).join(group_item_counts(products), "group_code")
+    loc = location_stock(snapshots, start, end, cfg, products=products).join(group_item_counts(products), "group_code")
     per_item = joins.scope_join(loc, products)
     copies = per_item.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), _pairing_factor().cast("int"))))
     return copies.select("ddate", "group_code", "item_code", "dept_id", "storage_id", "goods_group",
@@ -147,7 +151,7 @@ def regional_group_stock(snapshots: DataFrame, products: DataFrame, start: dt.da
     repeats each location's amount per item alike. ``location`` may supply
     precomputed ``location_stock`` rows instead of reading snapshots.
     """
-    loc = location_stock(snapshots, start, end, cfg) if location is None else location
+    loc = location_stock(snapshots, start, end, cfg, products=products) if location is None else location
     loc = loc.join(group_item_counts(products), "group_code")
     measure = F.when(F.col("goods_group").isin(*cfg.measure_groups),
                      daily_amount(cfg) * _pairing_factor())
@@ -232,17 +236,24 @@ def day_prices(keys: DataFrame, prices: DataFrame, end: dt.date) -> DataFrame:
     return attach_prices(distinct_keys, price_history(prices, end))
 
 
-def assemble_mart(svb: DataFrame, dim: DataFrame, prices: DataFrame, entries: DataFrame,
-                  end: dt.date, price_keys: DataFrame | None = None) -> DataFrame:
+def assemble_mart(svb: DataFrame, dim: DataFrame, prices: DataFrame, entries: DataFrame, end: dt.date,
+                  price_keys: DataFrame | None = None, columns: Sequence[str] = MART_COLUMNS) -> DataFrame:
     """Manufacturer, price in force and list flag for each stock-vs-buffer row.
 
     Prices are looked up once per (item, day) and joined back by equality.
     ``price_keys`` may name those keys from a cheaper plan than ``svb``
     (the buffer targets carry the same items and days without the stock
     aggregation), so the snapshots are not read a second time for keys.
+
+    ``columns`` limits the result to some columns. Prices are looked up only for
+    price columns; the other joins always run, since they decide how often a row occurs,
+    but read nothing besides their keys.
     """
-    keys = day_prices(svb if price_keys is None else price_keys, prices, end)
-    priced = svb.join(keys, ["item_code", "ddate"], "left")
+    if {"price_net", "price_gross"} & set(columns):
+        keys = day_prices(svb if price_keys is None else price_keys, prices, end)
+        priced = svb.join(keys, ["item_code", "ddate"], "left")
+    else:
+        priced = svb.withColumns({"price_net": F.lit(None), "price_gross": F.lit(None)})
     with_dim = joins.attach_product(
         priced.withColumnRenamed("item_code", "stock_item"),
         dim.select("group_code", "item_code", "concern_id", "concern_name", "main_concern_name"))
@@ -255,24 +266,25 @@ def assemble_mart(svb: DataFrame, dim: DataFrame, prices: DataFrame, entries: Da
         F.col("amount").cast(QTY).alias("amount"), F.col("buffer").cast(QTY).alias("buffer"),
         F.coalesce(F.col("price_net"), zero).cast(QTY).alias("price_net"),
         F.coalesce(F.col("price_gross"), zero).cast(QTY).alias("price_gross"),
-    )
+    ).select(*columns)
 
 
-def shortage_mart(tables: SourceTables, start: dt.date, end: dt.date,
-                  cfg: MartConfig = DEFAULT_CONFIG, location: DataFrame | None = None) -> DataFrame:
+def shortage_mart(tables: SourceTables, start: dt.date, end: dt.date, cfg: MartConfig = DEFAULT_CONFIG,
+                  location: DataFrame | None = None, columns: Sequence[str] = MART_COLUMNS) -> DataFrame:
     """The 15-column shortage mart for the days ``[start, end)``.
 
     A day's rows depend only on that day's inputs and on earlier prices, so
     a span computed at once equals the days computed one window at a time.
     ``location`` may supply the window's ``location_stock`` rows (as a
-    stream keeps them) instead of reading the snapshots.
+    stream keeps them) instead of reading the snapshots. ``columns`` names the
+    columns wanted; rows and their number are the same whichever these are.
     """
     products = own_brand_products(tables.product_dictionary, cfg)
     targets = buffer_targets(tables.buffers, products, start, end, cfg)
     regional = regional_group_stock(tables.stock_snapshots, products, start, end, cfg, location)
     svb = stock_vs_buffer(targets, regional, cfg)
     entries = purchase_list_entries(tables.purchase_lists, start, end)
-    return assemble_mart(svb, tables.product_dim, tables.purchase_prices, entries, end, price_keys=targets)
+    return assemble_mart(svb, tables.product_dim, tables.purchase_prices, entries, end, targets, columns)
 
 
 def shortage_mart_for_run(tables: SourceTables, run_date: dt.date,

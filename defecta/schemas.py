@@ -87,6 +87,14 @@ ARCHIVE_LEDGER = T.StructType([
     T.StructField("archive_name", T.StringType()),
 ])
 
+STOCK_MOVEMENTS = T.StructType([
+    T.StructField("ddate", T.DateType()),
+    T.StructField("group_code", T.LongType()),
+    T.StructField("dept_id", T.IntegerType()),
+    T.StructField("storage_id", T.IntegerType()),
+    T.StructField("shipped", QTY),
+])
+
 # Rows decoded from a price sheet, before cleaning.
 PRICE_SHEET_ROWS = T.StructType([
     T.StructField("path", T.StringType()),

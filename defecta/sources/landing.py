@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import fnmatch
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +13,39 @@ from pyspark.sql.utils import AnalysisException
 from defecta import schemas
 from defecta.config import DEFAULT_CONFIG, MartConfig
 from defecta.functions.columns import date_lit, file_name
+from defecta.sources import sinks
 
 FILE_KEY = ["path", "modificationTime", "length"]
 # Spark lists files as file:/..., hdfs://host/...; a folder may be given with or without it.
 _STORE = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
+def _hidden_files(spark: SparkSession, folder: str, glob: str) -> list[tuple]:
+    """Files whose names start with '_' or '.', which Spark's own listing leaves out, with their bytes.
+
+    Such names are rare among people's files, so the driver reads them.
+    """
+    fs, root = sinks._fs_path(spark, folder)
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isFile() and name[0] in "_." and fnmatch.fnmatchcase(name, glob):
+            stream = fs.open(status.getPath())
+            try:
+                content = bytes(stream.readAllBytes())
+            finally:
+                stream.close()
+            changed = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
+            found.append((status.getPath().toString(), changed, status.getLen(), content))
+    return found
+
+
 def landing_scan(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """List a folder (no recursion) as ``path, modificationTime, length, content``.
 
     A missing or empty folder gives no rows, meaning "nothing to load".
-    Zero-length files and names starting with '_' or '.' are not listed by
-    Spark. ``content`` is read only for the rows a later step selects.
+    Zero-length files may not be listed. ``content`` is read only for the
+    rows a later step selects.
     """
     try:
         df = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
@@ -33,7 +55,9 @@ def landing_scan(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], schemas.LANDING_FILES)
         raise
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.LANDING_FILES.fields])
+    listed = df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.LANDING_FILES.fields])
+    hidden = _hidden_files(spark, folder, glob)
+    return listed.unionByName(spark.createDataFrame(hidden, schemas.LANDING_FILES)) if hidden else listed
 
 
 def pending_workbooks(files: DataFrame, ledger: DataFrame | None, run_date: dt.date,

@@ -1,5 +1,6 @@
 """Writing day-partitioned Parquet tables: append, replace a day, replace a window.
 
+A table is a Parquet folder, named by its path, or a catalog table, named without a slash.
 Plain Parquet has no DELETE. A window is replaced in two steps: the days
 that have new rows are overwritten with dynamic partition overwrite (Spark
 stages the files and moves them in at job commit, so a failing query
@@ -11,6 +12,7 @@ between the steps.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -40,21 +42,34 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet table with a declared schema; a table not written yet is empty."""
-    if not path_exists(spark, path):
+    """Read a table with a declared schema; a table not written yet is empty."""
+    if not (spark.catalog.tableExists(path) if _named(path) else path_exists(spark, path)):
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).option("basePath", path).parquet(path)
+    df = spark.table(path) if _named(path) else spark.read.schema(schema).option("basePath", path).parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def create_table(spark: SparkSession, path: str, schema: T.StructType, partition_by: str | None = "ddate") -> None:
-    """Create an empty table folder unless it exists."""
-    if path_exists(spark, path):
-        return
-    writer = spark.createDataFrame([], schema).write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+def _named(target: str) -> bool:
+    """Whether a target is a catalog table's name rather than a path."""
+    return "/" not in target
+
+
+def _create_named(spark: SparkSession, name: str, schema: T.StructType, partition_by: str | None) -> None:
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {parts}")
+
+
+@contextlib.contextmanager
+def _replacing_partitions(spark: SparkSession):
+    """Overwrites of catalog tables replace only the partitions written; they heed no writer option for it."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def append_rows(df: DataFrame, target: str, partition_by: str | None = "ddate") -> int:
@@ -62,7 +77,14 @@ def append_rows(df: DataFrame, target: str, partition_by: str | None = "ddate")
     if partition_by:  # few files a day, whatever the number of tasks
         df = df.hint("rebalance", partition_by)
     obs = Observation("append_rows")
+    if _named(target):
+        spark = df.sparkSession
+        _create_named(spark, target, df.schema, partition_by)
+        df = df.select(*spark.table(target).columns)
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
+    if _named(target):
+        writer.insertInto(target)
+        return int(obs.get.get("rows", 0))
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(target)
@@ -108,14 +130,23 @@ def replace_days(spark: SparkSession, df: DataFrame, target: str, days: list[dt.
             rows = read_table(spark, staging, schema)
         rows = rows.hint("rebalance", day_col)
         obs = Observation("replaced")
-        (rows.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(day_col).alias("days"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(day_col).parquet(target))
+        counted = rows.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(day_col).alias("days"))
+        if _named(target):
+            _create_named(spark, target, schema, day_col)
+            with _replacing_partitions(spark):
+                counted.select(*spark.table(target).columns).write.mode("overwrite").insertInto(target)
+        else:
+            (counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(day_col).parquet(target))
         stats = obs.get
         present = set(stats.get("days") or [])
         others = T.StructType([f for f in schema.fields if f.name != day_col])
         for day in days:
-            if day not in present:
+            if day in present:
+                continue
+            if _named(target):
+                spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION ({day_col} = DATE'{day.isoformat()}')")
+            else:
                 spark.createDataFrame([], others).write.mode("overwrite") \
                     .parquet(f"{target.rstrip('/')}/{day_col}={day.isoformat()}")
         return int(stats.get("rows", 0))

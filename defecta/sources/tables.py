@@ -26,6 +26,10 @@ def table_scan(spark: SparkSession, source: str, schema: T.StructType,
     return df.select(*[df[c].cast(schema[c].dataType).alias(c) for c in wanted])
 
 
+# The drop folder is a folder also where the other tables lie in a catalog.
+NAMED_TABLES = ("product_dictionary", "product_dim", "buffers", "stock_snapshots", "purchase_prices", "purchase_lists")
+
+
 @dataclass(frozen=True)
 class SourceTables:
     """The six inputs of the mart, plus the drop-folder listing, as lazy DataFrames."""
@@ -49,6 +53,12 @@ class SourceTables:
                             self.landing_files)
 
 
+def named_tables(spark: SparkSession, database: str) -> SourceTables:
+    """Open the six source tables by their catalog names in a database."""
+    return SourceTables(**{name: table_scan(spark, f"{database}.{name}", schema)
+                           for name, schema in schemas.SOURCE_TABLES.items() if name in NAMED_TABLES})
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 

@@ -1,11 +1,10 @@
 """Upserting the purchase-price feed into a current-price table, one row per item.
 
-Copy-on-write versions: each micro-batch reduces its rows to the best one
-per item, merges them with the newest version and writes the next one in
-full. "Best" is the greatest (ddate, load_ts, price_net, price_gross), so an
-older row never replaces a newer one whatever the arrival order, and
-replaying a batch (after a restart, or the whole stream from the start)
-changes nothing. A run removes those of its own versions that it replaced.
+The table is split into buckets by a hash of the item. A micro-batch is reduced to the best
+row per item and compared with the table; only buckets in which a row wins are written again.
+"Best" is the greatest (ddate, load_ts, price_net, price_gross), so an older row never
+replaces a newer one whatever the arrival order, and replaying a batch (after a restart, or the
+whole stream from the start) changes nothing.
 """
 
 from __future__ import annotations
@@ -15,10 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from defecta import schemas
+from defecta.operators.ordering import order_history
 from defecta.plans.prices import current_price_table
+from defecta.session import work_folder
 from defecta.sources import sinks
 from defecta.streaming.stock import feed_reader
 
+# A table keeps the number of buckets that it began with.
+BUCKETS = 64
+
 CURRENT_PRICES = T.StructType([
     T.StructField("item_code", T.StringType()),
     T.StructField("ddate", T.DateType()),
@@ -28,46 +32,43 @@ CURRENT_PRICES = T.StructType([
 ])
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    fs, root = sinks._fs_path(spark, table)
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        done = sinks.path_exists(spark, f"{status.getPath().toString()}/_SUCCESS")
-        if name.startswith("version=") and done:
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+_BUCKETED = T.StructType([*CURRENT_PRICES.fields, T.StructField("bucket", T.IntegerType())])
 
 
 def read_current_prices(spark: SparkSession, table: str) -> DataFrame:
-    """The newest complete version of the current-price table."""
-    versions = _versions(spark, table)
-    if not versions:
-        return spark.createDataFrame([], CURRENT_PRICES)
-    return sinks.read_table(spark, f"{table}/version={versions[-1]}", CURRENT_PRICES)
+    return sinks.read_table(spark, table, CURRENT_PRICES)
+
+
+def merge_prices(spark: SparkSession, rows: DataFrame, table: str) -> list[int]:
+    """Put newer prices into the table and return the buckets written."""
+    names = CURRENT_PRICES.fieldNames()
+    rank = lambda side: F.struct(*[F.col(f"{side}.{c}") for c in names[1:]])
+    staging = work_folder(spark, "price-batch")
+    try:
+        bucket = F.pmod(F.xxhash64("item_code"), F.lit(BUCKETS)).cast("int").alias("bucket")
+        current_price_table(rows).select(*names, bucket).write.parquet(f"{staging}/new")
+        new, table_rows = spark.read.schema(_BUCKETED).parquet(f"{staging}/new"), sinks.read_table(spark, table, _BUCKETED)
+        better = new.alias("new").join(table_rows.alias("old"), ["bucket", "item_code"], "left").filter(
+            F.col("old.ddate").isNull() | (rank("new") > rank("old")))
+        buckets = sorted(r[0] for r in better.select("bucket").distinct().collect())
+        if not buckets:
+            return []
+        touched = F.col("bucket").isin(buckets)
+        merged = current_price_table(table_rows.filter(touched).unionByName(new.filter(touched)).select(*names)).select(*names, bucket)
+        # The rows come from the table itself, so they are complete elsewhere before it changes.
+        order_history(merged, ["bucket"], "item_code").write.parquet(f"{staging}/merged")
+        (spark.read.schema(_BUCKETED).parquet(f"{staging}/merged").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
+        return buckets
+    finally:
+        sinks.remove_own_folder(spark, staging)
 
 
 def price_stream_upsert(spark: SparkSession, source: str, table: str, checkpoint: str,
                         max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
     """Stream the price feed (a folder of Parquet files) into ``table`` until drained; return the current prices."""
     feed = feed_reader(spark, schemas.PURCHASE_PRICES, file_glob, max_files_per_trigger).parquet(source)
-
-    own: list[str] = []
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        version = max(_versions(spark, table), default=-1) + 1
-        previous = read_current_prices(spark, table)
-        incoming = batch.select(*CURRENT_PRICES.fieldNames())
-        merged = current_price_table(previous.unionByName(incoming))
-        merged.select(*CURRENT_PRICES.fieldNames()).write.mode("overwrite") \
-            .parquet(f"{table}/version={version}")
-        for replaced in own:
-            sinks.remove_own_folder(spark, replaced)
-        own[:] = [f"{table}/version={version}"]
-
-    query = (feed.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    query = (feed.writeStream.foreachBatch(lambda batch, _: merge_prices(spark, batch, table) and None)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return read_current_prices(spark, table)

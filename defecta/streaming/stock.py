@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from defecta import schemas
 from defecta.config import DEFAULT_CONFIG, MartConfig
 from defecta.functions import columns as C
+from defecta.operators import filters
 from defecta.plans import loads, mart
 from defecta.session import work_folder
 from defecta.sources import sinks
@@ -127,9 +128,9 @@ def stock_stream_daily(spark: SparkSession, source: str, location_table: str, ch
 
 
 def shortage_stream(spark: SparkSession, tables: SourceTables, source: str, location_table: str,
-                    mart_table: str, checkpoint: str, cfg: MartConfig = DEFAULT_CONFIG,
+                    mart_table: str, checkpoint: str, start: dt.date, end: dt.date, cfg: MartConfig = DEFAULT_CONFIG,
                     max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
-    """Keep the mart table current while snapshots stream in.
+    """Keep the mart table of the days ``[start, end)`` current while snapshots stream in.
 
     After each micro-batch, the mart rows of the days whose stock changed
     are recomputed from the streamed location stock and the other tables
@@ -138,10 +139,12 @@ def shortage_stream(spark: SparkSession, tables: SourceTables, source: str, loca
     drained; their buffers meet no stock.
     """
     def refresh(days: list[dt.date]) -> None:
-        start, end = min(days), max(days) + dt.timedelta(days=1)
+        days = [day for day in days if start <= day < end]
+        if not days:
+            return
         location = read_location_stock(spark, location_table).where(
             F.col("ddate").isin(*[C.date_lit(d) for d in days]))
-        rows = mart.shortage_mart(tables, start, end, cfg, location=location) \
+        rows = mart.shortage_mart(tables, min(days), max(days) + dt.timedelta(days=1), cfg, location=location) \
             .where(F.col("ddate").isin(*[C.date_lit(d) for d in days]))
         sinks.replace_days(spark, rows, mart_table, days, schemas.SHORTAGE_MART)
 
@@ -149,7 +152,6 @@ def shortage_stream(spark: SparkSession, tables: SourceTables, source: str, loca
                      max_files_per_trigger=max_files_per_trigger, on_days=refresh, file_glob=file_glob)
     stocked = read_location_stock(spark, location_table).select("ddate").distinct()
     # One value per day.
-    without_stock = [r[0] for r in tables.buffers.select("ddate").distinct().join(stocked, "ddate", "left_anti").collect()]
-    if without_stock:
-        refresh(without_stock)
+    buffered = filters.date_range(tables.buffers, "ddate", start, end).select("ddate").distinct()
+    refresh([r[0] for r in buffered.join(stocked, "ddate", "left_anti").collect()])
     return loads.read_mart(spark, mart_table)

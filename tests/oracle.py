@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("product_dictionary", "product_dim", "buffers", "stock_snapshots",
-          "purchase_prices", "purchase_lists", "landing_files")
+          "purchase_prices", "purchase_lists", "landing_files", "stock_movements")
 
 
 def data_dir(scale: str) -> str:

@@ -132,6 +132,24 @@ def test_archive_name_rules(spark):
     assert got == [f"a.b_{stamp}.xlsx", f"name_{stamp}", f".hidden_{stamp}", f"c_{stamp}."]
 
 
+def test_workbooks_with_hidden_names_are_listed_and_loaded(spark, scratch):
+    fs, root = sinks._fs_path(spark, f"{scratch}/drop")
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for n, name in enumerate(["a.xlsx", "_x.xlsx", ".x.xlsx", "~$x.xlsx", "_notes.txt"]):
+        out = fs.create(path_of(root, name))
+        out.write(price_workbook())
+        out.close()
+        fs.setTimes(path_of(root, name), 1_700_000_000_000 + 1000 * n, -1)
+    fs.mkdirs(path_of(root, "_sub"))
+    files = landing.landing_scan(spark, f"{scratch}/drop", "*.xlsx")
+    name = lambda path: path.rsplit("/", 1)[1]
+    assert {name(r.path) for r in files.collect()} == {"a.xlsx", "_x.xlsx", ".x.xlsx", "~$x.xlsx"}
+    cfg = DEFAULT_CONFIG.with_(landing_folder=f"{scratch}/drop")
+    paths = loads.RunPaths(f"{scratch}/prices", f"{scratch}/ledger", f"{scratch}/mart")
+    loaded = loads.price_backlog_drain(spark, files, paths, RUN_TS, cfg)
+    assert [name(r.path) for r in loaded] == [".x.xlsx", "_x.xlsx", "a.xlsx"] and {r.rows for r in loaded} == {5}
+
+
 def test_landing_scan_of_a_missing_folder_is_empty(spark, scratch):
     assert landing.landing_scan(spark, f"{scratch}/nowhere", "*.xlsx").count() == 0
 

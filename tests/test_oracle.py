@@ -5,11 +5,13 @@ pairing, distinct-key as-of lookups); the SQL states the same results the
 literal way.
 """
 
+import datetime as dt
+
 import pytest
 
 from defecta.jobs import batch, loads, streams
 from defecta.jobs.defaults import AS_OF_DATE, AS_OF_TS, RUN_DATE, RUN_TS, SPAN_END, SPAN_START
-from defecta.plans import loads_sql, mart, mart_sql, prices_sql, reports_sql, stock_sql
+from defecta.plans import loads_sql, mart, mart_sql, prices_sql, reports_sql, stock_sql, supply_sql
 from oracle import assert_same, data_dir, duck
 
 START, END = mart.refresh_window(RUN_DATE)
@@ -68,6 +70,11 @@ CASES = {
     "duplicate_snapshots": (batch.duplicate_snapshots, stock_sql.DUPLICATE_SNAPSHOTS_SQL),
     "input_quality_report": (batch.input_quality_report, stock_sql.INPUT_QUALITY_REPORT_SQL),
     "purchase_list_conflicts": (batch.purchase_list_conflicts, stock_sql.PURCHASE_LIST_CONFLICTS_SQL),
+    "replenishment_plan": (batch.replenishment_plan, reports_sql.render(
+        supply_sql.REPLENISHMENT_PLAN_SQL, AS_OF_DATE, AS_OF_DATE + dt.timedelta(days=1))),
+    "shortage_causes": (batch.shortage_causes, span(supply_sql.SHORTAGE_CAUSES_SQL)),
+    "lost_outflow": (batch.lost_outflow, span(supply_sql.LOST_OUTFLOW_SQL)),
+    "price_change_cost": (batch.price_change_cost, span(supply_sql.PRICE_CHANGE_COST_SQL)),
     "pending_workbooks": (loads.pending_workbooks, loads_sql.PENDING_WORKBOOKS_SQL),
     "latest_workbook": (loads.latest_workbook, loads_sql.LATEST_WORKBOOK_SQL),
     "archive_ledger": (loads.archive_ledger, loads_sql.render(loads_sql.ARCHIVE_LEDGER_SQL, RUN_TS)),

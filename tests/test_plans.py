@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from defecta.jobs import batch
+from defecta.operators import joins
 from defecta.plans import mart, reports
 from defecta.sources.tables import load_tables
 from oracle import data_dir
@@ -45,6 +47,26 @@ def test_mart_and_stock_value_aggregate_the_snapshots_once(spark):
     assert scans_of(plan_text(reports.stock_value_at_cost(tables, start, end)), "stock_snapshots") == 1
 
 
+def test_reports_without_prices_read_none(spark):
+    folder = data_dir("sf0.01")
+    for job in (batch.concern_rollup, batch.shortage_streaks, batch.rule_reconciliation):
+        assert scans_of(plan_text(job(spark, folder)), "purchase_prices") == 0
+    assert scans_of(plan_text(batch.mart_day_summary(spark, folder)), "purchase_prices") == 1
+
+
+def test_snapshots_of_other_groups_are_dropped_before_they_are_aggregated(spark):
+    tables = load_tables(spark, data_dir("sf0.01"))
+    products = mart.own_brand_products(tables.product_dictionary)
+    start, end = dt.date(2025, 4, 11), dt.date(2025, 4, 14)
+    lines = plan_text(mart.half_day_stock(tables.stock_snapshots, products, start, end)).splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "stock_snapshots" in line)
+    semi = max(i for i, line in enumerate(lines[:scan]) if "BroadcastHashJoin" in line and "LeftSemi" in line)
+    assert not any("Aggregate" in line for line in lines[semi:scan])
+    everything = mart.location_stock(tables.stock_snapshots, start, end)
+    few = joins.only_groups(everything, products)
+    assert 0 < few.count() < everything.count() == joins.only_groups(everything, products, max_bytes=0).count()
+
+
 def test_shuffle_partition_count_does_not_change_the_mart(spark):
     tables = load_tables(spark, data_dir("odd"))
     start, end = dt.date(2025, 3, 3), dt.date(2025, 4, 14)

@@ -1,6 +1,8 @@
 """Streams: late rows update their own day, restarts count no row twice, replays are idempotent."""
 
 import datetime as dt
+import glob
+import os
 from decimal import Decimal
 
 from defecta import schemas
@@ -10,6 +12,8 @@ from defecta.streaming import prices as price_streams
 from defecta.streaming import stock as stock_streams
 from fixtures import LATIN, golden_tables, q, ts
 
+SPAN = dt.date(2024, 1, 4), dt.date(2024, 1, 8)
+
 
 def snap(t, group=1, dept=10, storage=31, gg=7, amount=1, reserve=0):
     return (ts(t), group, dept, storage, gg, q(amount), q(reserve))
@@ -50,8 +54,8 @@ def test_shortage_stream_equals_the_batch_mart(spark, scratch):
     drop(spark, feed, "f1", rows[:5], schemas.STOCK_SNAPSHOTS)
     drop(spark, feed, "f2", rows[5:], schemas.STOCK_SNAPSHOTS)
     streamed = stock_streams.shortage_stream(spark, tables, f"{feed}/*", f"{scratch}/loc", f"{scratch}/mart",
-                                             f"{scratch}/ckpt", LATIN, max_files_per_trigger=1)
-    batch = mart.shortage_mart(tables, dt.date(2024, 1, 4), dt.date(2024, 1, 8), LATIN)
+                                             f"{scratch}/ckpt", *SPAN, LATIN, max_files_per_trigger=1)
+    batch = mart.shortage_mart(tables, *SPAN, LATIN)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
 
 
@@ -65,8 +69,8 @@ def test_shortage_stream_fills_a_day_without_snapshots(spark, scratch):
     drop(spark, feed, "f1", [r for r in rows if r.snapshot_ts.day == 5], schemas.STOCK_SNAPSHOTS)
     drop(spark, feed, "f2", [r for r in rows if r.snapshot_ts.day == 7], schemas.STOCK_SNAPSHOTS)
     streamed = stock_streams.shortage_stream(spark, tables, f"{feed}/*", f"{scratch}/loc", f"{scratch}/mart",
-                                             f"{scratch}/ckpt", LATIN, max_files_per_trigger=1)
-    batch = mart.shortage_mart(tables, dt.date(2024, 1, 4), dt.date(2024, 1, 8), LATIN)
+                                             f"{scratch}/ckpt", *SPAN, LATIN, max_files_per_trigger=1)
+    batch = mart.shortage_mart(tables, *SPAN, LATIN)
     got = sorted(map(tuple, streamed.collect()))
     assert any(r[0] == dt.date(2024, 1, 6) for r in got)
     assert got == sorted(map(tuple, batch.collect()))
@@ -100,9 +104,8 @@ def test_shortage_stream_has_days_before_and_after_the_stock(spark, scratch):
                           golden.purchase_prices, golden.purchase_lists)
     drop(spark, f"{scratch}/feed", "f1", only_6th.collect(), schemas.STOCK_SNAPSHOTS)
     streamed = stock_streams.shortage_stream(spark, tables, f"{scratch}/feed/*", f"{scratch}/loc",
-                                             f"{scratch}/mart", f"{scratch}/ckpt", LATIN)
-    days = golden.buffers.agg({"ddate": "min"}).first()[0], golden.buffers.agg({"ddate": "max"}).first()[0]
-    batch = mart.shortage_mart(tables, days[0], days[1] + dt.timedelta(days=1), LATIN)
+                                             f"{scratch}/mart", f"{scratch}/ckpt", dt.date(2024, 1, 4), dt.date(2024, 1, 9), LATIN)
+    batch = mart.shortage_mart(tables, dt.date(2024, 1, 4), dt.date(2024, 1, 9), LATIN)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
 
 
@@ -113,3 +116,19 @@ def test_price_replay_from_a_fresh_checkpoint_keeps_a_new_price(spark, scratch):
              schemas.PURCHASE_PRICES)
         got = price_streams.price_stream_upsert(spark, f"{feed}/*", table, f"{scratch}/ckpt{n}", max_files_per_trigger=1)
         assert [r.price_net for r in got.collect()] == [Decimal(n)]
+
+
+def test_price_merge_writes_only_buckets_with_a_newer_price(spark, scratch):
+    table = f"{scratch}/current"
+    rows = lambda day, items: spark.createDataFrame(
+        [(dt.datetime(2025, 4, day), dt.date(2025, 4, day), i, Decimal(day), Decimal(day)) for i in items], schemas.PURCHASE_PRICES)
+    files = lambda: {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{table.removeprefix('file:')}/bucket=*/*.parquet")}
+    items = [f"{i:08}" for i in range(200)]
+    assert len(price_streams.merge_prices(spark, rows(2, items), table)) > 32
+    before = files()
+    assert price_streams.merge_prices(spark, rows(1, items), table) == [] and files() == before
+    written = price_streams.merge_prices(spark, rows(3, items[:1]), table)
+    changed = {p for p, at in before.items() if files().get(p) != at}
+    assert len(written) == 1 and changed and all(f"/bucket={written[0]}/" in p for p in changed)
+    got = {r.item_code: r.price_net for r in price_streams.read_current_prices(spark, table).collect()}
+    assert got == {i: Decimal(3 if i == items[0] else 2) for i in items}
