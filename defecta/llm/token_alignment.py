@@ -13,7 +13,10 @@ alignment of the stretches between.
 from __future__ import annotations
 
 import functools
+import gc
 import hashlib
+import itertools
+import os
 import re
 
 import numpy as np
@@ -25,8 +28,8 @@ from defecta.llm.common import fingerprint, join_copies, small_side, written
 from defecta.llm.packing import BYTE_LETTERS
 
 # Stretches of text whose alignment a Python worker remembers; it starts again when they are full.
-MAX_REMEMBERED = 200_000
-ROWS_AT_ONCE = 500
+MAX_REMEMBERED = 400_000
+ROWS_AT_ONCE = 100
 
 _BLANK_AFTER_SPACE = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S)(?= )")
@@ -41,26 +44,11 @@ def stretches(text: str) -> list[str]:
     return [" " + part for part in text[1:].split(" ")]
 
 
-def shared_groups(a: list[int], b: list[int], a_bytes: list[bytes], b_bytes: list[bytes]) -> list[tuple[list[int], list[int]]]:
-    """Cut two tokenizations of the same bytes wherever tokens of both end."""
-    groups, i, j, a_end, b_end, first_a, first_b = [], 0, 0, 0, 0, 0, 0
-    while i < len(a) or j < len(b):
-        if a_end <= b_end and i < len(a):
-            a_end += len(a_bytes[a[i]])
-            i += 1
-        else:
-            b_end += len(b_bytes[b[j]])
-            j += 1
-        if a_end == b_end:
-            groups.append((a[first_a:i], b[first_b:j]))
-            first_a, first_b = i, j
-    return groups
-
-
 class Alignments(dict):
     """The alignment of stretches of text: token numbers, groups, links and groups as text; None if bytes differ.
 
-    A link is one number: the first token's id times 2**32 plus the second's.
+    A link is one number: the first token's id times 2**32 plus the second's. Each group's text
+    ends with a semicolon.
     """
 
     def __init__(self, byte_level_path: str, piece_path: str):
@@ -68,6 +56,7 @@ class Alignments(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
         self.first = Tokenizer.from_file(byte_level_path)
         self.first.encode_special_tokens = True
         self.second = SentencePieceProcessor(model_file=piece_path)
@@ -77,32 +66,71 @@ class Alignments(dict):
         pieces = map(self.second.id_to_piece, range(self.second.get_piece_size()))
         self.b_bytes = [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode()
                         for p in pieces]
+        self.a_sizes, self.b_sizes = (np.array(list(map(len, x))) for x in (self.a_bytes, self.b_bytes))
+        ids = range(max(len(self.a_sizes), len(self.b_sizes)))
+        self.names = {end: np.array([f"{i}{end}" for i in ids], object) for end in ",|;"}
         self.blank = [self.second.piece_to_id("▁")]
 
-    def __missing__(self, stretch: str) -> tuple | None:
-        data = stretch.encode("utf-8", "replace")
-        a = self.first.encode(stretch, add_special_tokens=False).ids
+    def learn(self, new: list[str]) -> None:
+        """Align stretches that aren't known yet."""
+        # Looking for reference cycles among that many small records would take a fifth of the time.
+        gc.disable()
+        try:
+            self._learn(new)
+        finally:
+            gc.enable()
+
+    def _learn(self, new: list[str]) -> None:
+        firsts = self.first.encode_batch_fast(new, add_special_tokens=False)
         # The second tokenizer adds the leading blank by itself, but not to an empty text.
-        b = self.second.encode(stretch[1:]) if len(stretch) > 1 else self.blank
-        found = None
-        if b"".join(map(self.a_bytes.__getitem__, a)) == data == b"".join(map(self.b_bytes.__getitem__, b)):
-            groups = shared_groups(a, b, self.a_bytes, self.b_bytes)
-            links = np.array([x << 32 | y for xs, ys in groups for x in xs for y in ys], np.int64)
-            found = (len(a), len(b), len(groups), links.tobytes(),
-                     ";".join(f"{','.join(map(str, xs))}|{','.join(map(str, ys))}" for xs, ys in groups))
-        self[stretch] = found
-        return found
-
-    def of_text(self, text: str) -> tuple:
-        """n_a, n_b, n_groups, n_links, groups_sha256, distinct links and how often each occurs."""
+        seconds = self.second.encode([s[1:] for s in new], num_threads=1)
+        same = []
+        for stretch, encoding, b in zip(new, firsts, seconds):
+            a, b, data = encoding.ids, b or self.blank, stretch.encode("utf-8", "replace")
+            if b"".join(map(self.a_bytes.__getitem__, a)) == data == b"".join(map(self.b_bytes.__getitem__, b)):
+                same.append((stretch, a, b))
+            else:
+                self[stretch] = None
+        if not same:
+            return
+        # From here on all stretches are aligned at once, as if they were one text.
+        known, a, b = zip(*same)
+        n_a, n_b = np.array(list(map(len, a))), np.array(list(map(len, b)))
+        a, b = (np.fromiter(itertools.chain.from_iterable(x), np.int64) for x in (a, b))
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        a_group, b_group = np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
+        # Each first token is linked to all second tokens of its group.
+        partners = np.bincount(b_group)[a_group]
+        begin = np.searchsorted(b_group, a_group)
+        within = np.arange(partners.sum()) - np.repeat(np.cumsum(partners) - partners, partners)
+        links = np.repeat(a, partners) << 32 | b[np.repeat(begin, partners) + within]
+        last = lambda group: np.append(group[1:] != group[:-1], True)
+        written = np.concatenate([np.where(last(a_group), self.names["|"][a], self.names[","][a]),
+                                  np.where(last(b_group), self.names[";"][b], self.names[","][b])])
+        written = written[np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")].tolist()
+        a_end, token_end = np.cumsum(n_a), np.cumsum(n_a + n_b).tolist()
+        link_end, group_end = np.cumsum(partners)[a_end - 1].tolist(), (a_group[a_end - 1] + 1).tolist()
+        at = token = group = 0
+        for stretch, n, m, link, ends, groups in zip(known, n_a.tolist(), n_b.tolist(), link_end, token_end, group_end):
+            self[stretch] = n, m, groups - group, links[at:link].tobytes(), "".join(written[token:ends])
+            at, token, group = link, ends, groups
+
+    def of_texts(self, texts: list[str]) -> list[tuple]:
+        """For each text n_a, n_b, n_groups, n_links, groups_sha256, distinct links and how often each occurs."""
         if len(self) > MAX_REMEMBERED:
             self.clear()
-        parts = [self[s] for s in stretches(" " + text)] if text else [None]
-        if None in parts:
+        parts = [stretches(" " + text) if text else [] for text in texts]
+        self.learn(list(set(itertools.chain.from_iterable(parts)).difference(self)))
+        return [self._measured([self[s] for s in p]) for p in parts]
+
+    @staticmethod
+    def _measured(parts: list[tuple | None]) -> tuple:
+        if not parts or None in parts:
             return 0, 0, 0, 0, "", [], []
         n_a, n_b, n_groups, links, groups = zip(*parts)
         pairs, times = np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True)
-        return (sum(n_a), sum(n_b), sum(n_groups), int(times.sum()), hashlib.sha256(";".join(groups).encode()).hexdigest(),
+        return (sum(n_a), sum(n_b), sum(n_groups), int(times.sum()), hashlib.sha256("".join(groups)[:-1].encode()).hexdigest(),
                 pairs, times)
 
 
@@ -129,7 +157,7 @@ def align_documents(documents: DataFrame, byte_level_path: str, piece_path: str)
         for batch in batches:
             for at in range(0, len(batch), ROWS_AT_ONCE):
                 part = batch.iloc[at:at + ROWS_AT_ONCE]
-                found = pd.DataFrame([store.of_text(t) for t in part["text"]],
+                found = pd.DataFrame(store.of_texts(part["text"].to_list()),
                                      columns=["n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "links"])
                 yield pd.concat([part[["key_1", "key_2", "copies"]].reset_index(drop=True), found], axis=1)
 
