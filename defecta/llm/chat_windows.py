@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import os
 import re
 from collections.abc import Iterator
 
@@ -90,6 +91,7 @@ def window_spans(tokens: np.ndarray, lead: int, first: int, max_tokens: int, his
 def _tokenizer(path: str):
     from tokenizers import Tokenizer
 
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
     return Tokenizer.from_file(path)
 
 
@@ -101,7 +103,7 @@ def _windows(turns: list[tuple[str, str]], system: tuple[str, str] | None, token
     pieces = [marked(*turn) for turn in turns]
     whole = ["".join(p) for p in pieces]
     leading = [] if system is None else ["".join(marked(*system))]
-    sizes = np.array([len(e.ids) for e in tokenizer.encode_batch(leading + whole, add_special_tokens=False)], int)
+    sizes = np.array([len(e.ids) for e in tokenizer.encode_batch_fast(leading + whole, add_special_tokens=False)], int)
     lead, sizes = (int(sizes[0]), sizes[1:]) if leading else (0, sizes)
     first = 0
     if not leading and turns[0][0] == "system":
