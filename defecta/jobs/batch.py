@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from defecta import schemas
 from defecta.config import AS_WRITTEN_CONFIG, DEFAULT_CONFIG, MartConfig
 from defecta.jobs.defaults import AS_OF_DATE, AS_OF_TS, RUN_DATE, SPAN_END, SPAN_START
-from defecta.plans import forecast, mart, prices, quality, reports, stock, supply
+from defecta.plans import forecast, hours, mart, prices, quality, reports, stock, supply
 from defecta.sources.tables import load_tables, table_path, table_scan
 
 
@@ -253,6 +253,15 @@ def price_change_cost(spark: SparkSession, folder: str) -> DataFrame:
     return supply.price_change_cost(load_tables(spark, folder), _movements(spark, folder), SPAN_START, SPAN_END)
 
 
+def buffer_proposal(spark: SparkSession, folder: str) -> DataFrame:
+    return supply.buffer_proposal(load_tables(spark, folder), _movements(spark, folder), SPAN_START, SPAN_END)
+
+
+def shortage_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return hours.shortage_hours(load_tables(spark, folder), SPAN_START, SPAN_END).select(
+        "ddate", "region", "group_code", "buffer", "short_hours", "unseen_hours", "lowest_stock")
+
+
 # Forecast.
 
 def shortage_forecast(spark: SparkSession, folder: str) -> DataFrame:

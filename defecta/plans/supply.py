@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import functools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from defecta.config import DEFAULT_CONFIG, MartConfig
@@ -179,6 +179,44 @@ def lost_outflow(tables: SourceTables, movements: DataFrame, start: dt.date, end
     return pairs.withColumn("lost_quantity", lost.cast("decimal(38,2)"))
 
 
+def buffer_proposal(tables: SourceTables, movements: DataFrame, start: dt.date, end: dt.date, cfg: MartConfig = DEFAULT_CONFIG,
+                    run_days: int = 3, short_percent: int = 5) -> DataFrame:
+    """The buffer that would have carried each group and region through almost every run without delivery.
+
+    A run is ``run_days`` consecutive days of ``[start, end)``. It ends short from a buffer if what is left is
+    below a third of it. ``short_runs`` counts such runs for the buffer of the last day (0 without
+    one); ``proposed_buffer`` is the smallest whole one from which at most ``short_percent`` of them end
+    short. Short days count at least as the mean covered day, so that shortages don't lower the buffer.
+    One row per own-brand group and region with a movement or a buffer on the last day.
+    """
+    products, last = mart.own_brand_products(tables.product_dictionary, cfg), end - dt.timedelta(days=1)
+    pair, exact = ["group_code", "region"], "decimal(38,4)"
+    outflow = daily_outflow(filters.date_range(movements, "ddate", start, end), products, cfg)
+    state = buffered_days(tables, products, start, end, cfg).withColumn("short", _is_short(cfg))
+    pairs = outflow.select(*pair).unionByName(state.filter(F.col("ddate") == C.date_lit(last)).select(*pair)).distinct()
+    days = (pairs.select("*", F.explode(F.sequence(C.date_lit(start), C.date_lit(last))).alias("ddate"))
+            .join(outflow, KEY, "left").join(state.select(*KEY, "buffer", "short"), KEY, "left"))
+    days = days.withColumn("outflow", _zero(F.col("outflow"), exact))
+    # The mean of the covered days in ten-thousandths, halves away from zero; all terms are whole.
+    over_pair, covered = Window.partitionBy(*pair), ~F.col("short")
+    sums = days.withColumns({"total": _zero(F.sum(F.when(covered, F.col("outflow"))).over(over_pair), exact),
+                             "n": F.count(F.when(covered, 1)).over(over_pair)})
+    mean = F.expr("sign(total) * ((cast(20000 * abs(total) as decimal(38,0)) + n) div (2 * greatest(n, 1)))").cast("decimal(34,0)") / F.lit(10000)
+    wanted = F.when(F.col("short") & (F.col("n") > 0), F.greatest("outflow", mean.cast(exact))).otherwise(F.col("outflow"))
+    in_run = over_pair.orderBy("ddate").rowsBetween(0, run_days - 1)
+    needs = sums.withColumn("outflow", wanted).withColumn("need", F.when(
+        F.col("ddate") <= C.date_lit(end - dt.timedelta(days=run_days)), F.sum("outflow").over(in_run).cast(exact)))
+    found = needs.groupBy(*pair).agg(
+        _zero(F.max(F.when(F.col("ddate") == C.date_lit(last), F.col("buffer")))).alias("current_buffer"),
+        F.sort_array(F.collect_list("need"), asc=False).alias("needs"))
+    divisor, runs = cfg.shortage_divisor, (end - start).days - run_days + 1
+    short_runs = F.size(F.filter("needs", lambda need: (F.col("current_buffer") - need) * divisor < F.col("current_buffer")))
+    # From buffer B a run ends short if B * (divisor - 1) < need * divisor. The first need that may not is the one after those allowed.
+    decisive = F.greatest(F.coalesce(F.get("needs", F.lit(runs * short_percent // 100)), F.lit(0)), F.lit(0)).cast("decimal(30,4)")
+    return found.select(*pair, "current_buffer", short_runs.cast("bigint").alias("short_runs"),
+                        F.ceil(decisive * divisor / (divisor - 1)).cast("bigint").alias("proposed_buffer"))
+
+
 def demand_forecast(tables: SourceTables, movements: DataFrame, weeks: list[dt.date], known_before: dt.date,
                     cfg: MartConfig = DEFAULT_CONFIG, history_days: int = HISTORY_DAYS) -> DataFrame:
     """Expected outflow per own-brand group, region and day of the weeks that begin on ``weeks``.

@@ -99,3 +99,55 @@ SELECT week_start, concern_id, COALESCE(SUM(shipped) FILTER (unit IS NOT NULL),
        COALESCE(SUM(shipped) FILTER (unit IS NULL), 0) AS unpriced_quantity
 FROM moved GROUP BY ALL
 """
+
+# Runs of three days, of which 5% may end short.
+BUFFER_PROPOSAL_SQL = _COMMON + """,
+flows AS (SELECT * FROM flow WHERE ddate >= DATE '{start}' AND ddate < DATE '{end}' AND group_code IN (SELECT group_code FROM own)),
+pairs AS (
+    SELECT group_code, region FROM flows UNION SELECT group_code, region FROM buf WHERE ddate = DATE '{end}' - 1),
+days AS (
+    SELECT p.*, d.ddate::DATE AS ddate, COALESCE(outflow, 0) AS outflow, k.buffer, k.stock * 3 < k.buffer AS short
+    FROM pairs p, generate_series(DATE '{start}', DATE '{end}' - 1, INTERVAL 1 DAY) d(ddate)
+    LEFT JOIN flows f ON f.group_code = p.group_code AND f.region = p.region AND f.ddate = d.ddate
+    LEFT JOIN known k ON k.group_code = p.group_code AND k.region = p.region AND k.ddate = d.ddate),
+means AS (
+    SELECT group_code, region, CAST(sign(SUM(outflow)) * ((CAST(20000 * abs(SUM(outflow)) AS HUGEINT) + COUNT(*)) // (2 * COUNT(*)))
+           AS DECIMAL(30,4)) / 10000 AS mean
+    FROM days WHERE NOT short GROUP BY ALL),
+raised AS (
+    SELECT d.*, CASE WHEN short THEN GREATEST(outflow, COALESCE(CAST(mean AS DECIMAL(30,4)), outflow)) ELSE outflow END AS wanted
+    FROM days d LEFT JOIN means USING (group_code, region)),
+runs AS (
+    SELECT a.group_code, a.region, a.ddate, SUM(b.wanted) AS need
+    FROM raised a JOIN raised b ON a.group_code = b.group_code AND a.region = b.region AND b.ddate BETWEEN a.ddate AND a.ddate + 2
+    GROUP BY ALL HAVING COUNT(*) = 3),
+bounds AS (
+    SELECT r.*, COALESCE(b.buffer, 0) AS current_buffer, CAST(GREATEST(0, CEIL(need * 3 / 2)) AS BIGINT) AS least,
+           ROW_NUMBER() OVER (PARTITION BY r.group_code, r.region ORDER BY need DESC) AS place, COUNT(*) OVER (PARTITION BY r.group_code, r.region) AS n
+    FROM runs r LEFT JOIN buf b ON b.group_code = r.group_code AND b.region = r.region AND b.ddate = DATE '{end}' - 1)
+SELECT group_code, region, current_buffer, COUNT(*) FILTER ((current_buffer - need) * 3 < current_buffer) AS short_runs,
+       MAX(least) FILTER (place > n * 5 // 100) AS proposed_buffer
+FROM bounds GROUP BY ALL
+"""
+
+# Stock is summed anew at each midnight and snapshot from the snapshots that hold at that moment.
+SHORTAGE_HOURS_SQL = _COMMON + """,
+levels AS (
+    SELECT group_code, dept_id, storage_id, goods_group, """ + _REGION + """ AS region, snapshot_ts AS since, COALESCE(SUM(amount - reserve), 0) AS level
+    FROM stock_snapshots WHERE storage_id IN (31, 34, 36, 39) AND goods_group IN (7, 31, 26, 25) AND snapshot_ts < DATE '{end}' GROUP BY ALL),
+holding AS (
+    SELECT *, LEAD(since) OVER (PARTITION BY group_code, dept_id, storage_id, goods_group ORDER BY since) AS until FROM levels),
+moments AS (
+    SELECT ddate, region, group_code, buffer, ddate::TIMESTAMP AS moment FROM buf
+    UNION SELECT b.ddate, b.region, b.group_code, b.buffer, since FROM buf b
+    JOIN levels l ON l.group_code = b.group_code AND l.region = b.region AND since::DATE = b.ddate),
+sums AS (
+    SELECT m.ddate, m.region, m.group_code, m.buffer, m.moment, COALESCE(SUM(level), 0) AS stock, COUNT(level) > 0 AS seen
+    FROM moments m LEFT JOIN holding h ON h.group_code = m.group_code AND h.region = m.region AND h.since <= m.moment AND (until IS NULL OR until > m.moment)
+    GROUP BY ALL),
+spans AS (
+    SELECT *, epoch(COALESCE(LEAD(moment) OVER (PARTITION BY ddate, region, group_code ORDER BY moment), ddate + INTERVAL 1 DAY) - moment) / 3600 AS hours FROM sums)
+SELECT ddate, region, group_code, buffer, COALESCE(SUM(hours) FILTER (stock * 3 < buffer), 0) AS short_hours,
+       COALESCE(SUM(hours) FILTER (stock * 3 < buffer AND NOT seen), 0) AS unseen_hours, MIN(stock) AS lowest_stock
+FROM spans GROUP BY ALL
+"""

@@ -75,6 +75,8 @@ CASES = {
     "shortage_causes": (batch.shortage_causes, span(supply_sql.SHORTAGE_CAUSES_SQL)),
     "lost_outflow": (batch.lost_outflow, span(supply_sql.LOST_OUTFLOW_SQL)),
     "price_change_cost": (batch.price_change_cost, span(supply_sql.PRICE_CHANGE_COST_SQL)),
+    "buffer_proposal": (batch.buffer_proposal, span(supply_sql.BUFFER_PROPOSAL_SQL)),
+    "shortage_hours": (batch.shortage_hours, span(supply_sql.SHORTAGE_HOURS_SQL)),
     "pending_workbooks": (loads.pending_workbooks, loads_sql.PENDING_WORKBOOKS_SQL),
     "latest_workbook": (loads.latest_workbook, loads_sql.LATEST_WORKBOOK_SQL),
     "archive_ledger": (loads.archive_ledger, loads_sql.render(loads_sql.ARCHIVE_LEDGER_SQL, RUN_TS)),

@@ -8,7 +8,7 @@ import duckdb
 
 from defecta import schemas
 from defecta.jobs import batch
-from defecta.plans import supply
+from defecta.plans import hours, supply
 from defecta.sources.tables import SourceTables
 from fixtures import LATIN, d, q, ts
 from oracle import data_dir
@@ -64,6 +64,30 @@ def test_lost_outflow_counts_returns_days_without_rows_and_pairs_never_covered(s
     assert got == {1: (1, 3, Decimal("0.125"), 10, Decimal("3.21")), 2: (4, 0, 1, 0, None)}
 
 
+def test_a_proposed_buffer_lasts_through_all_runs_but_those_allowed(spark):
+    days = [f"2025-04-{n:02}" for n in range(8, 14)]
+    t = tables(spark, [(day, 1, 30, 0) for day in days[:-1]] + [(days[-1], 1, 12, 0), (days[-1], 2, 10, 0)],
+               [(f"{day} 18:00:00", 1, 10, 31, 7, 30, 0) for day in days if day != "2025-04-10"])
+    moves = [(d(day), 1, 10, 31, q(n)) for day, n in zip(days, (1, 2, None, 3, 2, 7))] + [(d(days[0]), 1, 26, 31, q(-5))]
+    got = {(r.group_code, r.region): tuple(r)[2:] for r in supply.buffer_proposal(
+        t, spark.createDataFrame(moves, schemas.STOCK_MOVEMENTS), d(days[0]), DAY + dt.timedelta(1), LATIN, short_percent=25).collect()}
+    # Group 1 was short on the 10th, which counts as the mean of the others, 3. Its runs need 6, 8, 8 and 12; one may end short.
+    assert got == {(1, "CENTRAL"): (12, 1, 12), (1, "REGIONAL"): (0, 0, 0), (2, "CENTRAL"): (10, 0, 0)}
+
+
+def test_short_hours_follow_every_snapshot_until_the_next(spark):
+    t = tables(spark, [(day, g, 30, 0) for day in ("2025-04-12", "2025-04-13") for g in (1, 2, 3)],
+               [("2025-04-12 06:00:00", 1, 10, 31, 7, 12, 0), ("2025-04-13 12:00:00", 1, 10, 31, 7, 5, 0),
+                ("2025-04-13 18:00:00", 1, 10, 34, 7, 9, 4), ("2025-04-13 18:30:00", 1, 26, 31, 7, 99, 0),
+                ("2025-04-13 00:00:00", 2, 10, 31, 7, 2, 0), ("2025-04-13 00:00:00", 2, 10, 31, 7, 2, 0),
+                ("2025-04-13 10:00:00", 3, 10, 31, 7, 50, None), ("2025-04-14 00:00:00", 3, 10, 31, 7, 50, 0)])
+    found = hours.shortage_hours(t, d("2025-04-12"), DAY + dt.timedelta(1), LATIN).collect()
+    got = {(r.group_code, r.ddate.day): (r.short_hours, r.unseen_hours, r.lowest_stock) for r in found}
+    assert got == {(1, 12): (6, 6, 0), (1, 13): (6, 0, 5),    # short from 12:00 until the second storage reports
+                   (2, 12): (24, 24, 0), (2, 13): (24, 0, 4),  # two rows of one moment add up
+                   (3, 12): (24, 24, 0), (3, 13): (24, 10, 0)}  # an unknown reserve reads as no stock
+
+
 def test_forecast_beats_the_plain_mean_and_ignores_later_movements(spark):
     folder = data_dir("sf0.01")
     found = batch.demand_forecast(spark, folder).toPandas()
