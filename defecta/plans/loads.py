@@ -57,12 +57,16 @@ def price_sheet_rejects(decoded: DataFrame) -> DataFrame:
     return decoded.select("path", "row_number", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def clean_prices(decoded: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Kept rows, stamped with the load time and typed for the price table."""
+def kept_rows(decoded: DataFrame) -> DataFrame:
+    """The rows with an item and a net price; a missing gross price is 0."""
     kept = filters.drop_incomplete(decoded, ["price_net"])
     kept = filters.fill_missing(kept, {"price_gross": 0})
-    kept = filters.drop_incomplete(kept, ["item_code"])
-    return filters.conform_columns(filters.stamp_load(kept, run_ts), schemas.PURCHASE_PRICES)
+    return filters.drop_incomplete(kept, ["item_code"])
+
+
+def clean_prices(decoded: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Kept rows, stamped with the load time and typed for the price table."""
+    return filters.conform_columns(filters.stamp_load(kept_rows(decoded), run_ts), schemas.PURCHASE_PRICES)
 
 
 @dataclass(frozen=True)

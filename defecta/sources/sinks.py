@@ -46,7 +46,13 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     if not (spark.catalog.tableExists(path) if _named(path) else path_exists(spark, path)):
         return spark.createDataFrame([], schema)
     df = spark.table(path) if _named(path) else spark.read.schema(schema).option("basePath", path).parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return _with_fields(df, schema)
+
+
+def _with_fields(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema``, typed; those that ``df`` lacks are null."""
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in schema.fields])
 
 
 def _named(target: str) -> bool:
@@ -55,9 +61,13 @@ def _named(target: str) -> bool:
 
 
 def _create_named(spark: SparkSession, name: str, schema: T.StructType, partition_by: str | None) -> None:
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    """Create a catalog table, or add the columns that an existing one lacks."""
+    columns = lambda fields: ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
     parts = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {parts}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns(schema.fields)}) USING parquet {parts}")
+    new = [f for f in schema.fields if f.name not in spark.table(name).columns]
+    if new:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({columns(new)})")
 
 
 @contextlib.contextmanager
@@ -80,7 +90,7 @@ def append_rows(df: DataFrame, target: str, partition_by: str | None = "ddate")
     if _named(target):
         spark = df.sparkSession
         _create_named(spark, target, df.schema, partition_by)
-        df = df.select(*spark.table(target).columns)
+        df = _with_fields(df, spark.table(target).schema)
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
     if _named(target):
         writer.insertInto(target)
@@ -134,7 +144,7 @@ def replace_days(spark: SparkSession, df: DataFrame, target: str, days: list[dt.
         if _named(target):
             _create_named(spark, target, schema, day_col)
             with _replacing_partitions(spark):
-                counted.select(*spark.table(target).columns).write.mode("overwrite").insertInto(target)
+                _with_fields(counted, spark.table(target).schema).write.mode("overwrite").insertInto(target)
         else:
             (counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(day_col).parquet(target))
