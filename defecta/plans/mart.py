@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from defecta.config import DEFAULT_CONFIG, MartConfig
@@ -230,28 +230,33 @@ def attach_prices(df: DataFrame, prices: DataFrame, item: str = "item_code", day
                            right_on_alias=price_date)
 
 
-def day_prices(keys: DataFrame, prices: DataFrame, end: dt.date) -> DataFrame:
-    """The price in force for each distinct (item_code, ddate) of ``keys``."""
-    distinct_keys = keys.select("item_code", "ddate").distinct()
-    return attach_prices(distinct_keys, price_history(prices, end))
+def window_prices(prices: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Each item's prices in force within ``[start, end)``, with the days ``[from, until)`` on which each applies.
 
+    Earlier loads are reduced to the last one before any sort, so an item has at most one row for
+    each day of the window, however long its history.
+    """
+    best = F.max(F.struct("ddate", "load_ts", "price_net", "price_gross")).alias("_best")
+    loads = (price_history(prices, end).where(F.col("item_code").isNotNull() & F.col("ddate").isNotNull())
+             .groupBy("item_code", F.greatest("ddate", C.date_lit(start)).alias("from")).agg(best))
+    until = F.lead("from", 1).over(Window.partitionBy("item_code").orderBy("from"))
+    return loads.select("item_code", "from", F.coalesce(until, C.date_lit(end)).alias("until"),
+                        "_best.price_net", "_best.price_gross")
 
-def assemble_mart(svb: DataFrame, dim: DataFrame, prices: DataFrame, entries: DataFrame, end: dt.date,
-                  price_keys: DataFrame | None = None, columns: Sequence[str] = MART_COLUMNS) -> DataFrame:
-    """Manufacturer, price in force and list flag for each stock-vs-buffer row.
 
-    Prices are looked up once per (item, day) and joined back by equality.
-    ``price_keys`` may name those keys from a cheaper plan than ``svb``
-    (the buffer targets carry the same items and days without the stock
-    aggregation), so the snapshots are not read a second time for keys.
+def assemble_mart(svb: DataFrame, dim: DataFrame, prices: DataFrame, entries: DataFrame, start: dt.date,
+                  end: dt.date, columns: Sequence[str] = MART_COLUMNS) -> DataFrame:
+    """Manufacturer, price in force and list flag for each stock-vs-buffer row of ``[start, end)``.
 
     ``columns`` limits the result to some columns. Prices are looked up only for
     price columns; the other joins always run, since they decide how often a row occurs,
     but read nothing besides their keys.
     """
     if {"price_net", "price_gross"} & set(columns):
-        keys = day_prices(svb if price_keys is None else price_keys, prices, end)
-        priced = svb.join(keys, ["item_code", "ddate"], "left")
+        spans = window_prices(prices, start, end).withColumnRenamed("item_code", "priced_item")
+        on = ((F.col("item_code") == F.col("priced_item")) & (F.col("ddate") >= F.col("from"))
+              & (F.col("ddate") < F.col("until")))
+        priced = svb.join(spans, on, "left").drop("priced_item", "from", "until")
     else:
         priced = svb.withColumns({"price_net": F.lit(None), "price_gross": F.lit(None)})
     with_dim = joins.attach_product(
@@ -284,7 +289,7 @@ def shortage_mart(tables: SourceTables, start: dt.date, end: dt.date, cfg: MartC
     regional = regional_group_stock(tables.stock_snapshots, products, start, end, cfg, location)
     svb = stock_vs_buffer(targets, regional, cfg)
     entries = purchase_list_entries(tables.purchase_lists, start, end)
-    return assemble_mart(svb, tables.product_dim, tables.purchase_prices, entries, end, targets, columns)
+    return assemble_mart(svb, tables.product_dim, tables.purchase_prices, entries, start, end, columns)
 
 
 def shortage_mart_for_run(tables: SourceTables, run_date: dt.date,

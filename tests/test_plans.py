@@ -47,6 +47,11 @@ def test_mart_and_stock_value_aggregate_the_snapshots_once(spark):
     assert scans_of(plan_text(reports.stock_value_at_cost(tables, start, end)), "stock_snapshots") == 1
 
 
+def test_mart_reads_buffers_and_prices_once(spark):
+    text = plan_text(mart.shortage_mart_for_run(load_tables(spark, data_dir("sf0.01")), dt.date(2025, 4, 14)))
+    assert scans_of(text, "buffers") == scans_of(text, "purchase_prices") == 1
+
+
 def test_reports_without_prices_read_none(spark):
     folder = data_dir("sf0.01")
     for job in (batch.concern_rollup, batch.shortage_streaks, batch.rule_reconciliation):
