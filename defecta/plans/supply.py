@@ -249,15 +249,19 @@ def price_change_cost(tables: SourceTables, movements: DataFrame, start: dt.date
     """Weekly purchase cost of the goods shipped, at the prices in force and at the period's first ones.
 
     One row per Monday and manufacturer. Each group is valued at its cheapest item. What was shipped
-    on days without a price stands apart.
+    on days without a price stands apart. Prices join with the days on which they apply.
     """
     products = mart.own_brand_products(tables.product_dictionary, cfg)
     shipped = (joins.only_groups(filters.date_range(movements, "ddate", start, end), products)
                .groupBy("ddate", "group_code").agg(_zero(F.sum("shipped"), "decimal(38,4)").alias("shipped"))
                .join(products.select("group_code").distinct(), "group_code", "left_semi"))
-    unit = group_prices(tables, products, start, end, cfg).select("ddate", "group_code", F.col("price_net").alias("unit"))
-    first = unit.groupBy("group_code").agg(F.min(F.struct("ddate", "unit"))["unit"].alias("base"))
-    valued = (shipped.join(unit, ["ddate", "group_code"], "left").join(first, "group_code", "left")
+    # The cheapest of the prices that apply first in a group is its base.
+    first = F.min(F.struct("from", "price_net")).over(Window.partitionBy("group_code"))
+    spans = (products.join(mart.window_prices(tables.purchase_prices, start, end).filter("price_net > 0"), "item_code")
+             .select(F.col("group_code").alias("priced_group"), "from", "until", "price_net", first["price_net"].alias("base")))
+    applies = ((F.col("group_code") == F.col("priced_group")) & (F.col("ddate") >= F.col("from")) & (F.col("ddate") < F.col("until")))
+    valued = (shipped.join(spans, applies, "left").groupBy("ddate", "group_code", "shipped")
+              .agg(F.min("price_net").alias("unit"), F.min("base").alias("base"))
               .join(group_concerns(tables.product_dim), "group_code", "left"))
     priced, quantity = F.col("unit").isNotNull(), F.col("shipped").cast("decimal(20,4)")
     total = lambda value, which, dtype: _zero(F.sum(F.when(which, value)), dtype)

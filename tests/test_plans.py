@@ -52,6 +52,10 @@ def test_mart_reads_buffers_and_prices_once(spark):
     assert scans_of(text, "buffers") == scans_of(text, "purchase_prices") == 1
 
 
+def test_price_changes_are_costed_without_a_row_for_each_item_and_day(spark):
+    assert "Generate" not in plan_text(batch.price_change_cost(spark, data_dir("sf0.01")))
+
+
 def test_reports_without_prices_read_none(spark):
     folder = data_dir("sf0.01")
     for job in (batch.concern_rollup, batch.shortage_streaks, batch.rule_reconciliation):
