@@ -230,18 +230,27 @@ def attach_prices(df: DataFrame, prices: DataFrame, item: str = "item_code", day
                            right_on_alias=price_date)
 
 
-def window_prices(prices: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def window_prices(prices: DataFrame, start: dt.date, end: dt.date, items: DataFrame | None = None) -> DataFrame:
     """Each item's prices in force within ``[start, end)``, with the days ``[from, until)`` on which each applies.
 
     Earlier loads are reduced to the last one before any sort, so an item has at most one row for
-    each day of the window, however long its history.
+    each day of the window, however long its history. With ``items`` (distinct item codes) the result covers
+    every day of these items and no others; days before an item's first load have null prices.
     """
     best = F.max(F.struct("ddate", "load_ts", "price_net", "price_gross")).alias("_best")
-    loads = (price_history(prices, end).where(F.col("item_code").isNotNull() & F.col("ddate").isNotNull())
-             .groupBy("item_code", F.greatest("ddate", C.date_lit(start)).alias("from")).agg(best))
-    until = F.lead("from", 1).over(Window.partitionBy("item_code").orderBy("from"))
-    return loads.select("item_code", "from", F.coalesce(until, C.date_lit(end)).alias("until"),
-                        "_best.price_net", "_best.price_gross")
+    loads = price_history(prices, end).where(F.col("item_code").isNotNull() & F.col("ddate").isNotNull())
+    if items is not None:  # a row without a price opens each item's window; any real price outranks it
+        loads = loads.withColumn("_wanted", F.lit(False)).unionByName(
+            items.select("item_code", F.lit(True).alias("_wanted")), allowMissingColumns=True)
+    else:
+        loads = loads.withColumn("_wanted", F.lit(True))
+    loads = (loads.groupBy("item_code", F.greatest("ddate", C.date_lit(start)).alias("from"))
+             .agg(best, F.max("_wanted").alias("_wanted")))
+    in_order = Window.partitionBy("item_code").orderBy("from")
+    until = F.coalesce(F.lead("from", 1).over(in_order), C.date_lit(end))
+    return (loads.select("item_code", "from", until.alias("until"), F.col("_best.ddate").alias("price_date"), "_best.load_ts",
+                         "_best.price_net", "_best.price_gross", F.max("_wanted").over(in_order).alias("_wanted"))
+            .where("_wanted").drop("_wanted"))
 
 
 def assemble_mart(svb: DataFrame, dim: DataFrame, prices: DataFrame, entries: DataFrame, start: dt.date,
@@ -253,7 +262,7 @@ def assemble_mart(svb: DataFrame, dim: DataFrame, prices: DataFrame, entries: Da
     but read nothing besides their keys.
     """
     if {"price_net", "price_gross"} & set(columns):
-        spans = window_prices(prices, start, end).withColumnRenamed("item_code", "priced_item")
+        spans = window_prices(prices, start, end).drop("price_date", "load_ts").withColumnRenamed("item_code", "priced_item")
         on = ((F.col("item_code") == F.col("priced_item")) & (F.col("ddate") >= F.col("from"))
               & (F.col("ddate") < F.col("until")))
         priced = svb.join(spans, on, "left").drop("priced_item", "from", "until")

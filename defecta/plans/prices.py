@@ -22,11 +22,20 @@ def span_days(df: DataFrame, start: dt.date, end: dt.date, name: str = "ddate")
 
 def price_in_force(dictionary: DataFrame, prices: DataFrame, start: dt.date, end: dt.date,
                    cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The price in force for each own-brand item on each day of ``[start, end)``."""
+    """The price in force for each own-brand item on each day of ``[start, end)``.
+
+    Days are generated last, so that no step sorts or holds a row per item and day.
+    """
+    days = F.explode(F.sequence(F.col("from"), F.date_sub("until", 1), F.expr("INTERVAL 1 DAY")))
+    return own_price_spans(dictionary, prices, start, end, cfg).select(
+        "item_code", days.alias("ddate"), "price_date", "load_ts", "price_net", "price_gross")
+
+
+def own_price_spans(dictionary: DataFrame, prices: DataFrame, start: dt.date, end: dt.date,
+                    cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The prices in force of own-brand items, with the days ``[from, until)`` on which each applies."""
     items = mart.own_brand_products(dictionary, cfg).select("item_code").distinct()
-    grid = span_days(items, start, end)
-    priced = mart.attach_prices(grid, mart.price_history(prices, end), price_date="price_date")
-    return priced.select("item_code", "ddate", "price_date", "load_ts", "price_net", "price_gross")
+    return mart.window_prices(prices, start, end, items)
 
 
 def chosen_daily_price(prices: DataFrame) -> DataFrame:

@@ -56,6 +56,11 @@ def test_price_changes_are_costed_without_a_row_for_each_item_and_day(spark):
     assert "Generate" not in plan_text(batch.price_change_cost(spark, data_dir("sf0.01")))
 
 
+def test_days_of_prices_in_force_are_generated_last(spark):
+    above = plan_text(batch.price_in_force(spark, data_dir("sf0.01"))).split("Generate explode")
+    assert len(above) == 2 and not any(step in above[0] for step in ("Join", "Sort", "Aggregate", "Exchange"))
+
+
 def test_reports_without_prices_read_none(spark):
     folder = data_dir("sf0.01")
     for job in (batch.concern_rollup, batch.shortage_streaks, batch.rule_reconciliation):
