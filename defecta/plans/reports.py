@@ -184,11 +184,11 @@ def regional_item_stock(tables, start: dt.date, end: dt.date, cfg: MartConfig =
 def stock_value_at_cost(tables, start: dt.date, end: dt.date, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
     """Own-brand regional stock valued at the purchase price in force, per day and region."""
     regional = regional_item_stock(tables, start, end, cfg)
-    # Prices come from the item-by-day calendar of the window, which needs no
-    # snapshot keys, so the snapshots are aggregated once.
-    day_prices = prices.price_in_force(tables.product_dictionary, tables.purchase_prices, start, end, cfg)
-    priced = regional.join(day_prices.select("item_code", "ddate", "price_date", "price_net"),
-                           ["item_code", "ddate"], "left")
+    # A price joins with the days on which it applies, so it is neither copied nor sorted once a day.
+    spans = prices.own_price_spans(tables.product_dictionary, tables.purchase_prices, start, end, cfg).select(
+        F.col("item_code").alias("priced_item"), "from", "until", "price_date", "price_net")
+    priced = regional.join(spans, (F.col("item_code") == F.col("priced_item")) & (F.col("ddate") >= F.col("from"))
+                           & (F.col("ddate") < F.col("until")), "left")
     has_price = F.col("price_date").isNotNull()
     return (priced.groupBy("ddate", "region")
             .agg(F.sum("stock_total").cast("decimal(38,4)").alias("stock_sum"),

@@ -61,6 +61,10 @@ def test_days_of_prices_in_force_are_generated_last(spark):
     assert len(above) == 2 and not any(step in above[0] for step in ("Join", "Sort", "Aggregate", "Exchange"))
 
 
+def test_stock_is_valued_without_a_price_row_for_each_day(spark):
+    assert "Generate" not in plan_text(batch.stock_value_at_cost(spark, data_dir("sf0.01")))
+
+
 def test_reports_without_prices_read_none(spark):
     folder = data_dir("sf0.01")
     for job in (batch.concern_rollup, batch.shortage_streaks, batch.rule_reconciliation):
