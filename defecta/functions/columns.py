@@ -88,7 +88,7 @@ def file_name(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)$", 1)
 
 
-def archive_name(path: Column, run_ts: dt.datetime, cfg: MartConfig = DEFAULT_CONFIG) -> Column:
+def archive_name(path: Column, run_ts: dt.datetime | Column, cfg: MartConfig = DEFAULT_CONFIG) -> Column:
     """File stem, '_', the run time as yyyy-MM-dd_HH-mm-ss, then the extension.
 
     The extension starts at the last dot of the name; a name without a dot,
@@ -98,5 +98,5 @@ def archive_name(path: Column, run_ts: dt.datetime, cfg: MartConfig = DEFAULT_CO
     pattern = r"^(\.*[^.].*?)(\.[^.]*)?$"
     stem = F.regexp_extract(name, pattern, 1)
     ext = F.regexp_extract(name, pattern, 2)
-    stamp = F.date_format(ntz_lit(run_ts), cfg.archive_time_format)
+    stamp = F.date_format(run_ts if isinstance(run_ts, Column) else ntz_lit(run_ts), cfg.archive_time_format)
     return F.concat(stem, F.lit("_"), stamp, ext)

@@ -78,13 +78,9 @@ def fill_missing(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     })
 
 
-def stamp_load(df: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Add the logical load time, truncated to whole seconds, and its date."""
-    ts = run_ts.replace(microsecond=0)
-    return df.withColumns({
-        "load_ts": F.lit(ts.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"),
-        "ddate": F.lit(ts.date()),
-    })
+def stamp_load(df: DataFrame, run_ts: str) -> DataFrame:
+    """Add the logical load time of column ``run_ts``, truncated to whole seconds, and its date."""
+    return df.withColumns({"load_ts": F.date_trunc("second", run_ts).cast("timestamp_ntz"), "ddate": F.to_date(run_ts)})
 
 
 def conform_columns(df: DataFrame, schema: T.StructType,

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,9 +64,9 @@ def kept_rows(decoded: DataFrame) -> DataFrame:
     return filters.drop_incomplete(kept, ["item_code"])
 
 
-def clean_prices(decoded: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Kept rows, stamped with the load time and typed for the price table."""
-    return filters.conform_columns(filters.stamp_load(kept_rows(decoded), run_ts), schemas.PURCHASE_PRICES)
+def clean_prices(decoded: DataFrame) -> DataFrame:
+    """Kept rows, stamped with the time of their run (``run_ts``) and typed for the price table."""
+    return filters.conform_columns(filters.stamp_load(kept_rows(decoded), "run_ts"), schemas.PURCHASE_PRICES)
 
 
 @dataclass(frozen=True)
@@ -81,38 +81,70 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return sinks.read_table(spark, path, schemas.ARCHIVE_LEDGER)
 
 
+def choose_workbooks(files: DataFrame, ledger: DataFrame, run_date: dt.date, cfg: MartConfig = DEFAULT_CONFIG,
+                     count: int = 1) -> list[Row]:
+    """The newest pending workbooks, at most ``count``, as Rows (path, modificationTime, length)."""
+    return landing.latest_file(landing.pending_workbooks(files, ledger, run_date, cfg), count).collect()
+
+
 def choose_workbook(files: DataFrame, ledger: DataFrame, run_date: dt.date,
                     cfg: MartConfig = DEFAULT_CONFIG):
     """The newest pending workbook as a Row (path, modificationTime, length), or None."""
-    rows = landing.latest_file(landing.pending_workbooks(files, ledger, run_date, cfg)).collect()
+    rows = choose_workbooks(files, ledger, run_date, cfg)
     return rows[0] if rows else None
 
 
-def _chosen_rows(files: DataFrame, chosen) -> DataFrame:
-    """The listing row of the chosen file; a path occurs once in a folder listing."""
-    return files.where(F.col("path") == F.lit(chosen["path"]))
+# A chosen workbook and the time of the run that loads it.
+Run = tuple[Row, dt.datetime]
 
 
-def load_prices(spark: SparkSession, files: DataFrame, chosen, price_table: str,
-                run_ts: dt.datetime, cfg: MartConfig = DEFAULT_CONFIG) -> int:
-    """Decode the chosen workbook and replace day date(run_ts) of the price table.
+def _chosen_rows(files: DataFrame, runs: list[Run]) -> DataFrame:
+    """The listing rows of the chosen files with their ``run_ts``; a path occurs once in a folder listing."""
+    times = files.sparkSession.createDataFrame([(chosen["path"], run_ts) for chosen, run_ts in runs],
+                                               "path string, run_ts timestamp_ntz")
+    return files.where(F.col("path").isin([chosen["path"] for chosen, _ in runs])).join(F.broadcast(times), "path")
+
 
+def load_workbooks(spark: SparkSession, files: DataFrame, runs: list[Run], price_table: str,
+                   cfg: MartConfig = DEFAULT_CONFIG) -> list[int]:
+    """Replace the day of each run in the price table by its workbook's prices; the rows of each.
+
+    All workbooks are decoded first, once and side by side, so a bad one leaves the table as it was.
     A sheet with no data row fails before any cleaning; a sheet whose rows
     are all dropped still clears the day.
     """
-    content = _chosen_rows(files, chosen)
-    decoded = decode_price_sheets(content, cfg)
-    filters.require_rows(decoded, chosen["path"])
-    return sinks.replace_day(spark, clean_prices(decoded, run_ts), price_table, run_ts.date(),
-                             schemas.PURCHASE_PRICES)
+    staging = work_folder(spark, "decoded")
+    try:
+        decode_price_sheets(_chosen_rows(files, runs), cfg, key=("path", "run_ts")).write.parquet(staging)
+        decoded = spark.read.parquet(staging)
+        seen = {r[0] for r in decoded.select("path").distinct().collect()}
+        for chosen, _ in runs:
+            if chosen["path"] not in seen:
+                filters.require_rows(decoded.where(F.col("path") == chosen["path"]), chosen["path"])
+        kept = {r[0]: r[1] for r in kept_rows(decoded).groupBy("path").count().collect()}
+        sinks.replace_days(spark, clean_prices(decoded), price_table, [run_ts.date() for _, run_ts in runs],
+                           schemas.PURCHASE_PRICES)
+        return [kept.get(chosen["path"], 0) for chosen, _ in runs]
+    finally:
+        sinks.remove_own_folder(spark, staging)
+
+
+def load_prices(spark: SparkSession, files: DataFrame, chosen, price_table: str,
+                run_ts: dt.datetime, cfg: MartConfig = DEFAULT_CONFIG) -> int:
+    """Decode the chosen workbook and replace day date(run_ts) of the price table."""
+    return load_workbooks(spark, files, [(chosen, run_ts)], price_table, cfg)[0]
+
+
+def ledger_entries(files: DataFrame, runs: list[Run], cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The ledger rows of loaded files: their bytes, run dates and archive names."""
+    return _chosen_rows(files, runs).select(
+        *[F.col(c) for c in ("path", "modificationTime", "length", "content")],
+        F.to_date("run_ts").alias("run_date"), archive_name(F.col("path"), F.col("run_ts"), cfg).alias("archive_name"))
 
 
 def ledger_entry(files: DataFrame, chosen, run_ts: dt.datetime, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The ledger row of a loaded file: its bytes, the run date and the archive name."""
-    rows = _chosen_rows(files, chosen)
-    return rows.select(*[F.col(c) for c in ("path", "modificationTime", "length", "content")],
-                       F.lit(run_ts.date()).alias("run_date"),
-                       archive_name(F.col("path"), run_ts, cfg).alias("archive_name"))
+    """The ledger row of one loaded file."""
+    return ledger_entries(files, [(chosen, run_ts)], cfg)
 
 
 def record_in_ledger(spark: SparkSession, entry: DataFrame, ledger_path: str) -> int:
@@ -129,10 +161,17 @@ def price_load(spark: SparkSession, files: DataFrame, ledger_path: str, price_ta
     chosen = choose_workbook(files, read_ledger(spark, ledger_path), run_ts.date(), cfg)
     if chosen is None:
         return LoadResult(None, None, None, 0)
-    rows = load_prices(spark, files, chosen, price_table, run_ts, cfg)
+    return load_runs(spark, files, [(chosen, run_ts)], ledger_path, price_table, cfg, record)[0]
+
+
+def load_runs(spark: SparkSession, files: DataFrame, runs: list[Run], ledger_path: str, price_table: str,
+              cfg: MartConfig = DEFAULT_CONFIG, record: bool = True) -> list[LoadResult]:
+    """Load chosen workbooks, each under its own run date, then record them in the ledger."""
+    rows = load_workbooks(spark, files, runs, price_table, cfg)
     if record:
-        record_in_ledger(spark, ledger_entry(files, chosen, run_ts, cfg), ledger_path)
-    return LoadResult(chosen["path"], chosen["modificationTime"], chosen["length"], rows)
+        record_in_ledger(spark, ledger_entries(files, runs, cfg), ledger_path)
+    return [LoadResult(chosen["path"], chosen["modificationTime"], chosen["length"], n)
+            for (chosen, _), n in zip(runs, rows)]
 
 
 def read_mart(spark: SparkSession, path: str) -> DataFrame:
@@ -230,22 +269,32 @@ def deployed_runs(spark: SparkSession, database: str, folder: str, paths: RunPat
             for run_ts in run_times]
 
 
-def price_backlog_drain(spark: SparkSession, files: DataFrame, paths: RunPaths,
-                        first_run_ts: dt.datetime, cfg: MartConfig = DEFAULT_CONFIG) -> list[LoadResult]:
+def price_backlog_drain(spark: SparkSession, files: DataFrame, paths: RunPaths, first_run_ts: dt.datetime,
+                        cfg: MartConfig = DEFAULT_CONFIG, at_once: int = 100) -> list[LoadResult]:
     """Daily loads from ``first_run_ts`` on, one day apart, until nothing is pending.
 
     The ledger carries over, so run i loads the i-th newest pending workbook
     under its own run date. ``files`` is one listing, so the loop ends.
+    Up to ``at_once`` runs share their jobs, which decode the workbooks side by side. If one of these
+    fails, they are repeated one by one, so those before a bad workbook are loaded.
     """
-    results = []
-    run_ts = first_run_ts
+    recorded = read_ledger(spark, paths.ledger).agg(F.max("run_date")).first()[0]
+    results, run_ts = [], first_run_ts
     while True:
-        result = price_load(spark, files, paths.ledger, paths.price_table, run_ts, cfg)
-        if result.path is None:
-            break
-        results.append(result)
-        run_ts += dt.timedelta(days=1)
-    return results
+        # A run may load again what it recorded itself, so runs that the ledger may know go one by one.
+        known = recorded is not None and run_ts.date() <= recorded
+        chosen = choose_workbooks(files, read_ledger(spark, paths.ledger), run_ts.date(), cfg, 1 if known else at_once)
+        if not chosen:
+            return results
+        runs = [(row, run_ts + dt.timedelta(days=i)) for i, row in enumerate(chosen)]
+        try:
+            results += load_runs(spark, files, runs, paths.ledger, paths.price_table, cfg)
+        except Exception:
+            if len(runs) == 1:
+                raise
+            at_once = 1
+            continue
+        run_ts += dt.timedelta(days=len(runs))
 
 
 DRAIN_REPORT = "run_date date, file_name string"

@@ -83,9 +83,9 @@ def pending_workbooks(files: DataFrame, ledger: DataFrame | None, run_date: dt.d
     return candidates.join(done, FILE_KEY, "left_anti")
 
 
-def latest_file(pending: DataFrame) -> DataFrame:
-    """The newest pending file; a tie goes to the greatest path. No row when none is pending."""
-    return pending.orderBy(F.desc("modificationTime"), F.desc("path")).limit(1)
+def latest_file(pending: DataFrame, count: int = 1) -> DataFrame:
+    """The newest pending file, or the ``count`` newest; a tie goes to the greatest path. No row when none is pending."""
+    return pending.orderBy(F.desc("modificationTime"), F.desc("path")).limit(count)
 
 
 def file_content(files: DataFrame, chosen: DataFrame) -> DataFrame:

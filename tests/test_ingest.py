@@ -247,3 +247,23 @@ def test_audit_of_a_file_name_delivered_twice(spark, scratch):
                                sinks.read_table(spark, prices, schemas.PURCHASE_PRICES)).collect()
     assert sorted((r.decoded_rows, r.kept_rows, r.loaded_rows, r.matches) for r in audit) == [
         (1, 1, 1, True), (2, 2, 2, True)]
+
+
+def drain_three(spark, scratch, monkeypatch, contents):
+    """Drain a folder of workbooks, the newest first: the loads' results, or the error, and how many runs each job took."""
+    files = listing(spark, [(f"{FOLDER}{n}.xlsx", T0 - dt.timedelta(hours=n), c) for n, c in enumerate(contents)])
+    paths, sizes, load_runs = loads.RunPaths(f"{scratch}/prices", f"{scratch}/ledger", ""), [], loads.load_runs
+    monkeypatch.setattr(loads, "load_runs", lambda spark, files, runs, *rest: sizes.append(len(runs)) or load_runs(spark, files, runs, *rest))
+    try:
+        return loads.price_backlog_drain(spark, files, paths, RUN_TS), sizes, paths
+    except Exception as error:
+        return error, sizes, paths
+
+
+def test_a_backlog_is_loaded_side_by_side_under_its_own_run_dates(spark, scratch, monkeypatch):
+    results, sizes, paths = drain_three(spark, scratch, monkeypatch, [price_workbook()] * 3)
+    assert [r.rows for r in results] == [5, 5, 5] and sizes == [3]
+    days = sinks.read_table(spark, paths.price_table, schemas.PURCHASE_PRICES).groupBy("ddate").count().collect()
+    assert sorted(map(tuple, days)) == [(dt.date(2024, 1, n), 5) for n in (8, 9, 10)]
+    audit = loads.ledger_audit(loads.read_ledger(spark, paths.ledger), sinks.read_table(spark, paths.price_table, schemas.PURCHASE_PRICES))
+    assert sorted(r[1:] for r in audit.collect()) == [(dt.date(2024, 1, n), 7, 5, 5, True) for n in (8, 9, 10)]
