@@ -327,33 +327,20 @@ def ledger_audit(ledger: DataFrame, price_table: DataFrame, cfg: MartConfig = DE
 
     Both sides become multisets of (item_code, price_gross, price_net) with
     counts; a ledger entry matches when its day's multiset equals its sheet's.
+    They are counted together, so each workbook is decoded once.
     """
-    entries = ledger.select("path", "run_date", "content")
-    decoded = decode_price_sheets(entries, cfg, key=("path", "run_date"))
-    kept = decoded.where(F.col("price_net").isNotNull() & F.col("item_code").isNotNull()).select(
-        "path", "run_date", "item_code",
-        F.coalesce(F.col("price_gross"), F.lit(0).cast(QTY)).alias("price_gross"), "price_net")
-    counts = decoded.groupBy("path", "run_date").agg(
-        F.count("*").alias("decoded_rows"),
-        F.count(F.when(F.col("price_net").isNotNull() & F.col("item_code").isNotNull(), 1)).alias("kept_rows"))
-    loaded = price_table.join(entries.select("run_date").distinct(),
-                              price_table["ddate"] == F.col("run_date"), "left_semi") \
-        .select(F.col("ddate").alias("run_date"), "item_code", "price_gross", "price_net")
-    day_rows = loaded.groupBy("run_date").agg(F.count("*").alias("loaded_rows"))
-    value = ["item_code", "price_gross", "price_net"]
-    sheet_ms = kept.groupBy("path", "run_date", *value).agg(F.count("*").alias("n_sheet"))
-    table_ms = loaded.groupBy("run_date", *value).agg(F.count("*").alias("n_table"))
-    paths = entries.select("path", "run_date").distinct()
-    table_ms = table_ms.join(paths, "run_date")
-    both = sheet_ms.join(table_ms, ["path", "run_date", *value], "full")
-    mismatched = both.where(~F.coalesce(F.col("n_sheet"), F.lit(0)).eqNullSafe(
-        F.coalesce(F.col("n_table"), F.lit(0)))).select("path", "run_date").distinct() \
-        .withColumn("_bad", F.lit(True))
-    return (paths.join(counts, ["path", "run_date"], "left")
-            .join(day_rows, "run_date", "left")
-            .join(mismatched, ["path", "run_date"], "left")
-            .select("path", "run_date",
-                    F.coalesce("decoded_rows", F.lit(0)).cast("bigint").alias("decoded_rows"),
-                    F.coalesce("kept_rows", F.lit(0)).cast("bigint").alias("kept_rows"),
-                    F.coalesce("loaded_rows", F.lit(0)).cast("bigint").alias("loaded_rows"),
-                    F.col("_bad").isNull().alias("matches")))
+    key, value = ["path", "run_date"], ["item_code", "price_gross", "price_net"]
+    is_kept = F.col("price_net").isNotNull() & F.col("item_code").isNotNull()
+    gross = F.coalesce(F.col("price_gross"), F.lit(0).cast(QTY)).alias("price_gross")
+    one, none = F.lit(1), F.lit(0)
+    sheets = decode_price_sheets(ledger.select(*key, "content"), cfg, key=key).select(
+        *key, "item_code", gross, "price_net", one.alias("decoded"), F.when(is_kept, 1).otherwise(0).alias("kept"), none.alias("loaded"))
+    entries = ledger.select(*key).distinct()
+    days = price_table.select(F.col("ddate").alias("run_date"), *value).join(entries, "run_date").select(
+        *key, *value, none.alias("decoded"), none.alias("kept"), one.alias("loaded"))
+    empty = entries.select("*", none.alias("decoded"), none.alias("kept"), none.alias("loaded"))
+    counts = ["decoded", "kept", "loaded"]
+    rows = sheets.unionByName(days).unionByName(empty, allowMissingColumns=True)
+    total = lambda name: F.sum(name).cast("bigint").alias(f"{name}_rows")
+    return (rows.groupBy(*key, *value).agg(*[F.sum(c).alias(c) for c in counts])
+            .groupBy(*key).agg(*map(total, counts), F.every(F.col("kept") == F.col("loaded")).alias("matches")))

@@ -267,3 +267,4 @@ def test_a_backlog_is_loaded_side_by_side_under_its_own_run_dates(spark, scratch
     assert sorted(map(tuple, days)) == [(dt.date(2024, 1, n), 5) for n in (8, 9, 10)]
     audit = loads.ledger_audit(loads.read_ledger(spark, paths.ledger), sinks.read_table(spark, paths.price_table, schemas.PURCHASE_PRICES))
     assert sorted(r[1:] for r in audit.collect()) == [(dt.date(2024, 1, n), 7, 5, 5, True) for n in (8, 9, 10)]
+    assert audit._jdf.queryExecution().optimizedPlan().toString().count("MapInPandas") == 1
