@@ -268,3 +268,9 @@ def test_a_backlog_is_loaded_side_by_side_under_its_own_run_dates(spark, scratch
     audit = loads.ledger_audit(loads.read_ledger(spark, paths.ledger), sinks.read_table(spark, paths.price_table, schemas.PURCHASE_PRICES))
     assert sorted(r[1:] for r in audit.collect()) == [(dt.date(2024, 1, n), 7, 5, 5, True) for n in (8, 9, 10)]
     assert audit._jdf.queryExecution().optimizedPlan().toString().count("MapInPandas") == 1
+
+
+def test_workbooks_before_a_bad_one_are_loaded(spark, scratch, monkeypatch):
+    error, sizes, paths = drain_three(spark, scratch, monkeypatch, [price_workbook(), b"made-up text, not a workbook", price_workbook()])
+    assert isinstance(error, Exception) and sizes == [3, 1, 1]
+    assert [r.path for r in loads.read_ledger(spark, paths.ledger).collect()] == [f"{FOLDER}0.xlsx"]
