@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from defecta.config import DEFAULT_CONFIG, MartConfig
 from defecta.functions import columns as C
+from defecta.operators import aggregates
 from defecta.plans import mart
 
 LOCATION_KEY = ["group_code", "dept_id", "storage_id", "goods_group"]
@@ -84,8 +85,7 @@ def stock_location_regions(snapshots: DataFrame, cfg: MartConfig = DEFAULT_CONFI
 def duplicate_snapshots(snapshots: DataFrame) -> DataFrame:
     """Snapshot rows delivered two or more times (all columns equal, NULLs equal)."""
     cols = ["snapshot_ts", *LOCATION_KEY, "amount", "reserve"]
-    return (snapshots.groupBy(*cols).agg(F.count("*").alias("copies"))
-            .where(F.col("copies") >= 2))
+    return aggregates.count_copies(snapshots.select(*cols), "copies").where(F.col("copies") >= 2)
 
 
 def approx_distinct_stocked_groups(snapshots: DataFrame, rsd: float = 0.01) -> DataFrame:

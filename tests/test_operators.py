@@ -3,7 +3,7 @@
 from decimal import Decimal
 
 from defecta.config import AS_WRITTEN_CONFIG, DEFAULT_CONFIG
-from defecta.operators.aggregates import distinct_products
+from defecta.operators.aggregates import count_copies, distinct_products
 from defecta.plans.mart import select_stock_measure
 
 
@@ -35,3 +35,11 @@ def test_select_stock_measure_intended_rule_follows_the_label(spark):
 def test_select_stock_measure_literal_rule_follows_the_management_class(spark):
     got = [r.amount for r in select_stock_measure(_measures(spark), AS_WRITTEN_CONFIG).collect()]
     assert got == [Decimal("1"), Decimal("1"), Decimal("0"), Decimal("0")]
+
+
+def test_rows_are_dealt_out_before_their_copies_are_counted(spark):
+    df = spark.createDataFrame([(1, None), (1, None), (1, "a"), (2, "a")], "k int, v string")
+    found = count_copies(df, "copies")
+    assert {tuple(r) for r in found.collect()} == {(1, None, 2), (1, "a", 1), (2, "a", 1)}
+    below = found._jdf.queryExecution().sparkPlan().toString().split("Aggregate")[-1]
+    assert "REBALANCE_PARTITIONS_BY_COL" in below
