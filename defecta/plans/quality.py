@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from defecta.config import DEFAULT_CONFIG, MartConfig
+from defecta.operators import aggregates
 
 
 def _checks_of(df: DataFrame, table: str, checks: dict) -> DataFrame:
     """One pass over ``df``: rows are grouped by all columns (NULLs equal), then each
     check counts the rows of the groups it fails, and repeated_row the copies beyond the first.
     """
-    grouped = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
+    grouped = aggregates.count_copies(df, "_n")
     aggs = [F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).alias(name) for name, cond in checks.items()]
     aggs.append(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("repeated_row"))
     names = [*checks, "repeated_row"]
