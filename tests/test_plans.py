@@ -52,6 +52,12 @@ def test_mart_reads_buffers_and_prices_once(spark):
     assert scans_of(text, "buffers") == scans_of(text, "purchase_prices") == 1
 
 
+def test_short_hours_order_the_snapshots_once_by_location_and_once_by_day(spark):
+    text = plan_text(batch.shortage_hours(spark, data_dir("sf0.01")))
+    assert scans_of(text, "stock_snapshots") == 1
+    assert sum("Window [" in line for line in text.splitlines()) == 2
+
+
 def test_price_changes_are_costed_without_a_row_for_each_item_and_day(spark):
     assert "Generate" not in plan_text(batch.price_change_cost(spark, data_dir("sf0.01")))
 

@@ -88,6 +88,15 @@ def test_short_hours_follow_every_snapshot_until_the_next(spark):
                    (3, 12): (24, 24, 0), (3, 13): (24, 10, 0)}  # an unknown reserve reads as no stock
 
 
+def test_short_hours_carry_stock_over_days_without_snapshots(spark):
+    days = ["2025-04-10", "2025-04-11", "2025-04-12", "2025-04-13"]
+    t = tables(spark, [(day, 1, 30, 0) for day in days],
+               [("2025-03-01 08:00:00", 1, 10, 31, 7, 7, 0), ("2025-04-01 08:00:00", 1, 10, 31, 7, 12, 0),
+                ("2025-04-12 12:00:00", 1, 10, 31, 7, 5, 0), ("2025-04-11 06:00:00", 1, 10, 34, 7, -4, 0)])
+    got = {r.ddate.day: (r.short_hours, r.unseen_hours, r.lowest_stock) for r in hours.shortage_hours(t, d(days[0]), DAY + dt.timedelta(1), LATIN).collect()}
+    assert got == {10: (0, 0, 12), 11: (18, 0, 8), 12: (24, 0, 1), 13: (24, 0, 1)}
+
+
 def test_forecast_beats_the_plain_mean_and_ignores_later_movements(spark):
     folder = data_dir("sf0.01")
     found = batch.demand_forecast(spark, folder).toPandas()
